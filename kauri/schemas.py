@@ -39,6 +39,15 @@ GOODS_CLASSES = T.StructType(
     ]
 )
 
+CLEAN_GOODS = T.StructType(
+    [
+        T.StructField("code", T.IntegerType()),
+        T.StructField("goods_category", T.StringType()),
+        T.StructField("Level_2", T.StringType()),
+        T.StructField("Level_2_desc", T.StringType()),
+    ]
+)
+
 COUNTRY_CLASSES = T.StructType(
     [
         T.StructField("country_code", T.StringType()),
