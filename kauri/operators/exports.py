@@ -28,22 +28,30 @@ def export_row_max(exports: DataFrame) -> DataFrame:
     return exports.groupBy("country_code", "year").agg(F.max("value").alias("value"))
 
 
-def largest_export_rows(exports: DataFrame) -> DataFrame:
-    """Per partner and year, the row or rows holding the largest single value.
+def export_winners(exports: DataFrame) -> DataFrame:
+    """Per partner and year, the distinct rows holding the largest single value.
 
-    Ties all win and exact repeats among winners collapse to one. Only then are
-    winners with a zero, null or non-numeric code dropped, so a group won by
-    such a code gives no row and no runner-up takes its place.
+    Ties all win. Winners of disjoint inputs merge: the winners of their union
+    are the winners among the union of their winners.
     """
     candidates = exports.where(F.col("year").isNotNull() & F.col("value").isNotNull())
     order = Window.partitionBy("country_code", "year").orderBy(F.col("value").desc())
-    winners = (
+    return (
         candidates.withColumn("_rank", F.rank().over(order))
         .where(F.col("_rank") == 1)
         .select(*WINNER_COLUMNS)
         .distinct()
     )
-    return winners.where(is_product_code(F.col("code")))
+
+
+def largest_export_rows(exports: DataFrame) -> DataFrame:
+    """Per partner and year, the row or rows holding the largest single value.
+
+    Ties all win and exact repeats among winners collapse to one. Only then are
+    winners with a zero, null or non-numeric code dropped, so a group won by
+    such a code gives no row and no runner-up takes its place.
+    """
+    return export_winners(exports).where(is_product_code(F.col("code")))
 
 
 def category_codes(goods: DataFrame) -> DataFrame:
@@ -53,22 +61,53 @@ def category_codes(goods: DataFrame) -> DataFrame:
     )
 
 
-def code_means(exports: DataFrame) -> DataFrame:
-    """Per code text: the exact mean of the non-null values, rounded half-up to cents.
+def code_sums(exports: DataFrame) -> DataFrame:
+    """Per code text: the sum of its values in cents and the number of values.
 
-    ``mean_value`` is ``DECIMAL(38,2)``, null when the code has no value.
+    Sums of disjoint inputs merge by adding them up.
     """
     return (
         exports.where(F.col("code").isNotNull())
         .groupBy("code")
         .agg(
-            F.sum(cents(F.col("value"))).alias("_cents"),
-            F.count("value").alias("_n"),
+            F.sum(cents(F.col("value"))).cast("decimal(38,0)").alias("cents"),
+            F.count("value").alias("n_values"),
         )
-        .select("code", mean_half_up(F.col("_cents"), F.col("_n")).alias("mean_value"))
     )
 
 
+def merge_code_sums(*parts: DataFrame) -> DataFrame:
+    """Code sums of several inputs combined into the sums of their union."""
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return union.groupBy("code").agg(
+        F.sum("cents").cast("decimal(38,0)").alias("cents"), F.sum("n_values").alias("n_values")
+    )
+
+
+def means_from_sums(sums: DataFrame) -> DataFrame:
+    """Per code, the mean rounded half-up to cents (``DECIMAL(38,2)``); null without values."""
+    return sums.select("code", mean_half_up(F.col("cents"), F.col("n_values")).alias("mean_value"))
+
+
+def code_means(exports: DataFrame) -> DataFrame:
+    """Per code text: the exact mean of the non-null values, rounded half-up to cents.
+
+    ``mean_value`` is ``DECIMAL(38,2)``, null when the code has no value.
+    """
+    return means_from_sums(code_sums(exports))
+
+
+def baseline_from_means(means: DataFrame, goods: DataFrame, exact: bool = False) -> DataFrame:
+    """Per-code means with the category whose chapter code each code matches."""
+    categories = broadcast_if_small(category_codes(goods))
+    keyed = means.withColumn("_chapter", whole_number(F.col("code")))
+    joined = keyed.join(categories, keyed["_chapter"] == categories["code"], "inner")
+    mean = F.col("mean_value") if exact else F.col("mean_value").cast("double")
+    return joined.select(keyed["code"], mean.alias("mean_value"), "goods_category")
+
+
 def category_baseline(exports: DataFrame, goods: DataFrame, exact: bool = False) -> DataFrame:
     """Mean export row value per code, with the category whose chapter code it matches.
 
@@ -77,23 +116,14 @@ def category_baseline(exports: DataFrame, goods: DataFrame, exact: bool = False)
     match no category are left out. With ``exact`` the mean stays decimal;
     otherwise it is returned as a double.
     """
-    categories = broadcast_if_small(category_codes(goods))
-    means = code_means(exports).withColumn("_chapter", whole_number(F.col("code")))
-    joined = means.join(categories, means["_chapter"] == categories["code"], "inner")
-    mean = F.col("mean_value") if exact else F.col("mean_value").cast("double")
-    return joined.select(means["code"], mean.alias("mean_value"), "goods_category")
+    return baseline_from_means(code_means(exports), goods, exact)
 
 
-def deviation_task(exports: DataFrame, goods: DataFrame) -> DataFrame:
-    """Task 2 as first computed: each largest export row with its code's mean and deviation.
-
-    Every winner is paired with each baseline row of the same code text; a
-    winner without one is dropped. ``deviation = value - mean_value``, exact in
-    cents.
-    """
-    winners = largest_export_rows(exports)
-    baseline = category_baseline(exports, goods, exact=True)
-    joined = winners.join(baseline, "code", "inner")
+def deviation_from_parts(winners: DataFrame, means: DataFrame, goods: DataFrame) -> DataFrame:
+    """Task 2 from export winners and per-code means (see :func:`deviation_task`)."""
+    kept = winners.where(is_product_code(F.col("code")))
+    baseline = baseline_from_means(means, goods, exact=True)
+    joined = kept.join(baseline, "code", "inner")
     return joined.select(
         "code", "country_code", "value", "year", "time_ref", "account", "product_type",
         "received_at",
@@ -103,6 +133,16 @@ def deviation_task(exports: DataFrame, goods: DataFrame) -> DataFrame:
     )
 
 
+def deviation_task(exports: DataFrame, goods: DataFrame) -> DataFrame:
+    """Task 2 as first computed: each largest export row with its code's mean and deviation.
+
+    Every winner is paired with each baseline row of the same code text; a
+    winner without one is dropped. ``deviation = value - mean_value``, exact in
+    cents.
+    """
+    return deviation_from_parts(export_winners(exports), code_means(exports), goods)
+
+
 def export_deviation_pct(task2: DataFrame) -> DataFrame:
     """Task 2 with ``deviation_pct = 100 * deviation / mean_value``, rounded half-up.
 

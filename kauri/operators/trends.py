@@ -174,27 +174,40 @@ def year_over_year_change(clean: DataFrame) -> DataFrame:
     )
 
 
-def pair_totals_fanout(clean: DataFrame, a: str = "CN", b: str = "AU") -> DataFrame:
-    """Per (year, month), the two partners' totals as a row-level pairing yields them.
+def pair_sums(clean: DataFrame, a: str = "CN", b: str = "AU") -> DataFrame:
+    """Per (year, month) of the dated rows: each partner's row count and value sum.
 
-    Joining every ``a`` row of a period with every ``b`` row and summing gives
-    ``total_a = s_a * n_b`` and ``total_b = s_b * n_a``, where ``n`` counts a
-    partner's rows (null values included) and ``s`` sums its values. This
-    closed form gives the same numbers from one conditional aggregate, without
-    materialising the pairs, whose number grows with the square of the data.
-    Periods where only one partner trades give no row.
+    ``n_a``/``n_b`` count rows (null values included) and ``s_a``/``s_b`` sum the
+    non-null values. Sums of disjoint inputs merge by adding them up.
     """
     pair = clean.where(F.col("time_ref").isNotNull() & F.col("country_code").isin(a, b))
     is_a = F.col("country_code") == a
     is_b = F.col("country_code") == b
-    sums = pair.groupBy(
+    return pair.groupBy(
         F.year("time_ref").alias("year"), F.month("time_ref").alias("month")
     ).agg(
         F.count_if(is_a).alias("n_a"),
         F.count_if(is_b).alias("n_b"),
-        F.sum(F.when(is_a, F.col("value"))).alias("s_a"),
-        F.sum(F.when(is_b, F.col("value"))).alias("s_b"),
+        F.sum(F.when(is_a, F.col("value"))).cast(_SUM).alias("s_a"),
+        F.sum(F.when(is_b, F.col("value"))).cast(_SUM).alias("s_b"),
+    )
+
+
+def merge_pair_sums(*parts: DataFrame) -> DataFrame:
+    """Pair sums of several inputs combined into the sums of their union."""
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return union.groupBy("year", "month").agg(
+        F.sum("n_a").alias("n_a"),
+        F.sum("n_b").alias("n_b"),
+        F.sum("s_a").cast(_SUM).alias("s_a"),
+        F.sum("s_b").cast(_SUM).alias("s_b"),
     )
+
+
+def pair_totals_from_sums(sums: DataFrame) -> DataFrame:
+    """Fan-out totals from pair sums: ``total_a = s_a * n_b``, ``total_b = s_b * n_a``."""
     return sums.where((F.col("n_a") > 0) & (F.col("n_b") > 0)).select(
         "year",
         "month",
@@ -203,14 +216,23 @@ def pair_totals_fanout(clean: DataFrame, a: str = "CN", b: str = "AU") -> DataFr
     )
 
 
-def pair_trend_fanout(clean: DataFrame, a: str = "CN", b: str = "AU") -> DataFrame:
-    """Task 1 as first computed: per period, the trend of two fixed partners.
+def pair_totals_fanout(clean: DataFrame, a: str = "CN", b: str = "AU") -> DataFrame:
+    """Per (year, month), the two partners' totals as a row-level pairing yields them.
 
-    The totals are the fan-out totals of :func:`pair_totals_fanout`; periods
-    are compared with the preceding period in (year, month) order.
+    Joining every ``a`` row of a period with every ``b`` row and summing gives
+    ``total_a = s_a * n_b`` and ``total_b = s_b * n_a``, where ``n`` counts a
+    partner's rows (null values included) and ``s`` sums its values. This
+    closed form gives the same numbers from one conditional aggregate, without
+    materialising the pairs, whose number grows with the square of the data.
+    Periods where only one partner trades give no row.
     """
+    return pair_totals_from_sums(pair_sums(clean, a, b))
+
+
+def trend_from_totals(totals: DataFrame) -> DataFrame:
+    """Fan-out totals compared with the preceding period in (year, month) order."""
     changed = period_change(
-        pair_totals_fanout(clean, a, b),
+        totals,
         ["total_a", "total_b"],
         ["year", "month"],
         prev_names=["prev_a", "prev_b"],
@@ -223,6 +245,15 @@ def pair_trend_fanout(clean: DataFrame, a: str = "CN", b: str = "AU") -> DataFra
     )
 
 
+def pair_trend_fanout(clean: DataFrame, a: str = "CN", b: str = "AU") -> DataFrame:
+    """Task 1 as first computed: per period, the trend of two fixed partners.
+
+    The totals are the fan-out totals of :func:`pair_totals_fanout`; periods
+    are compared with the preceding period in (year, month) order.
+    """
+    return trend_from_totals(pair_totals_fanout(clean, a, b))
+
+
 MEASURES = ("total_a", "total_b", "prev_a", "prev_b", "diff_a", "diff_b")
 
 
