@@ -70,16 +70,12 @@ def export_mix(exports: DataFrame, goods: DataFrame) -> DataFrame:
     )
 
 
-def partner_export_clusters(exports: DataFrame, goods: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """Group partners by the mix of goods chapters they buy, with k-means.
+def mix_vectors(exports: DataFrame, goods: DataFrame) -> DataFrame:
+    """Per partner, its chapter shares as a 100-slot vector (chapter number as index).
 
-    Each partner becomes a vector of chapter shares (100 slots, chapter
-    number as index); Spark ML's k-means groups the vectors. Columns:
-    country_code, cluster, n_chapters, top_chapter, top_share and
-    distance (Euclidean distance to the cluster centre).
+    Columns: country_code, n_chapters, top_chapter, top_share and features.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.functions import array_to_vector
 
     mix = export_mix(exports, goods)
     shares = mix.groupBy("country_code").agg(
@@ -92,10 +88,29 @@ def partner_export_clusters(exports: DataFrame, goods: DataFrame, k: int = 5, se
         F.sequence(F.lit(0), F.lit(99)),
         lambda i: F.coalesce(F.element_at(F.col("_mix"), i), F.lit(0.0)),
     )
-    features = shares.withColumn("features", array_to_vector(dense)).drop("_mix")
-    n_partners = features.count()
-    clusters = max(1, min(k, n_partners))
-    model = KMeans(k=clusters, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+    return shares.withColumn("features", array_to_vector(dense)).drop("_mix")
+
+
+def fit_clusters(features: DataFrame, k: int = 5, seed: int = 7):
+    """Spark ML k-means over the partner vectors; ``k`` shrinks to the number of partners."""
+    from pyspark.ml.clustering import KMeans
+
+    clusters = max(1, min(k, features.count()))
+    return KMeans(k=clusters, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+
+
+def partner_export_clusters(exports: DataFrame, goods: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+    """Group partners by the mix of goods chapters they buy, with k-means.
+
+    Each partner becomes a vector of chapter shares; Spark ML's k-means groups
+    the vectors. Only the k cluster centres reach the driver. Columns:
+    country_code, cluster, n_chapters, top_chapter, top_share and distance
+    (Euclidean distance to the cluster centre).
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    features = mix_vectors(exports, goods)
+    model = fit_clusters(features, k, seed)
     centres = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in model.clusterCenters()])
     assigned = model.transform(features)
     vector = vector_to_array(F.col("features"))
