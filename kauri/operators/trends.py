@@ -20,7 +20,6 @@ from kauri.functions import (
     trend_label,
     whole_dollars_text,
 )
-from kauri.operators.partners import top_partners
 
 _SUM = "decimal(38,2)"
 
@@ -118,12 +117,26 @@ def partner_trend_all(clean: DataFrame) -> DataFrame:
 def top_partner_trend(clean: DataFrame, k: int = 2) -> DataFrame:
     """Task 1 as described: quarterly trend of the ``k`` largest partners.
 
-    The partners are computed, not fixed. The semi-join's right side holds at
-    most ``k`` rows, so Spark broadcasts it and the quarterly totals never move.
+    The partners are computed, not fixed, from their totals over every row,
+    undated ones included. Ranking and trend both come from one aggregate per
+    (partner, year, quarter), so the records are scanned and shuffled once;
+    the ranking windows then run over that aggregate, which holds at most
+    partners x quarters rows.
     """
-    leaders = F.broadcast(top_partners(clean, k).select("country_code"))
-    totals = quarterly_totals(clean).join(leaders, "country_code", "left_semi")
-    return _quarter_change(totals)
+    per_quarter = clean.groupBy(
+        "country_code",
+        F.year("time_ref").alias("year"),
+        F.quarter("time_ref").alias("quarter"),
+    ).agg(money_sum(F.col("value")).alias("total_value"))
+    partner_total = F.sum("total_value").over(Window.partitionBy("country_code"))
+    ranked = per_quarter.withColumn("_partner_total", partner_total).withColumn(
+        "_rank",
+        F.dense_rank().over(
+            Window.orderBy(F.col("_partner_total").desc_nulls_last(), F.col("country_code").asc())
+        ),
+    )
+    leaders = ranked.where((F.col("_rank") <= k) & F.col("year").isNotNull())
+    return _quarter_change(leaders.drop("_partner_total", "_rank"))
 
 
 def calendar_quarter_trend(clean: DataFrame) -> DataFrame:

@@ -75,12 +75,29 @@ def _column_types(schema: T.StructType) -> str | None:
     return ", ".join(wide) or None
 
 
-def write_table(df: DataFrame, conn: Connection, table: str, mode: str = "overwrite") -> None:
+def write_table(
+    df: DataFrame,
+    conn: Connection,
+    table: str,
+    mode: str = "overwrite",
+    batch_size: int = 10_000,
+    max_connections: int | None = None,
+) -> None:
     """Write a DataFrame as a database table, replacing the table by default.
 
-    Each partition is written over its own connection, in batches.
+    Each partition is written over its own connection, in batches of
+    ``batch_size`` rows; ``max_connections`` caps the number of concurrent
+    writers so that a large table cannot overwhelm the database.
     """
-    writer = df.write.format("jdbc").options(**conn.options()).option("dbtable", table).mode(mode)
+    writer = (
+        df.write.format("jdbc")
+        .options(**conn.options())
+        .option("dbtable", table)
+        .option("batchsize", batch_size)
+        .mode(mode)
+    )
+    if max_connections is not None:
+        writer = writer.option("numPartitions", max_connections)
     types = _column_types(df.schema)
     if types:
         writer = writer.option("createTableColumnTypes", types)
