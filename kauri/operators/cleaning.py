@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kauri.functions import TOTAL_LABELS, is_partner, period_to_date, roll_up_goods_code
+from kauri.functions import TOTAL_LABELS, is_partner, is_product_code, period_to_date, roll_up_goods_code
 
 
 def parse_period(df: DataFrame, column: str = "time_ref") -> DataFrame:
@@ -48,15 +48,28 @@ def clean_goods(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed({"Level_1": "code", "Level_1_desc": "goods_category"})
 
 
+def for_partners(df: DataFrame, codes) -> DataFrame:
+    """The rows of the given partners (exact codes)."""
+    return df.where(F.col("country_code").isin(*codes))
+
+
+def for_flow(df: DataFrame, account: str = "Exports", product_type: str = "Goods") -> DataFrame:
+    """The rows of one flow and product type, both matched exactly."""
+    return df.where((F.col("account") == account) & (F.col("product_type") == product_type))
+
+
+def drop_zero_code(df: DataFrame) -> DataFrame:
+    """Rows whose code is a whole number other than zero; zero, null and text codes go."""
+    return df.where(is_product_code(F.col("code")))
+
+
 def goods_exports(clean: DataFrame) -> DataFrame:
     """Goods-export rows of the cleaned records, with the calendar year of the period.
 
     ``account`` must be exactly ``'Exports'`` and ``product_type`` exactly
     ``'Goods'``; the year is null when the date is.
     """
-    return clean.where(
-        (F.col("account") == "Exports") & (F.col("product_type") == "Goods")
-    ).withColumn("year", F.year("time_ref"))
+    return for_flow(clean, "Exports", "Goods").withColumn("year", F.year("time_ref"))
 
 
 def dedupe_records(df: DataFrame) -> DataFrame:

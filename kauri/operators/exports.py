@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kauri.functions import cents, is_product_code, mean_half_up, money_sum, percent_half_up, whole_number
-from kauri.session import broadcast_if_small
+from kauri.session import broadcast_checked, broadcast_if_small
 
 WINNER_COLUMNS = (
     "country_code", "value", "year", "time_ref", "account", "code", "product_type", "received_at",
@@ -198,10 +198,10 @@ def best_selling_goods(exports: DataFrame) -> DataFrame:
 def export_row_deviation(exports: DataFrame) -> DataFrame:
     """Every goods-export row with its code's mean value and its deviation from it.
 
-    The per-code means hold one row per code; adaptive execution broadcasts
-    them once measured, so the export rows are not shuffled for the join.
+    The per-code means hold one row per code. They are stored and broadcast
+    after a size check, so the export rows are never shuffled for the join.
     """
-    means = code_means(exports)
+    means = broadcast_checked(code_means(exports))
     joined = exports.join(means, "code", "left")
     return joined.select(
         "time_ref", "account", "code", "country_code", "product_type", "value", "received_at",
@@ -218,7 +218,7 @@ def export_value_outliers(exports: DataFrame, threshold: float = 3.0) -> DataFra
     outlier carries ``z_score = (value - mean) / stddev``.
     """
     rows = exports.where(F.col("code").isNotNull() & F.col("value").isNotNull())
-    stats = (
+    stats = broadcast_checked(
         rows.groupBy("code")
         .agg(
             F.count(F.lit(1)).alias("_n"),

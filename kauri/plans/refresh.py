@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from kauri import schemas
@@ -149,11 +150,14 @@ def refresh(
     published as Parquet versions. Returns the row count of every output.
     """
     counts = ingest(spark, folder, root, conn)
-    clean = staged_trade(spark, conn)
+    # Both tasks read the staged records; keeping them once saves a second
+    # database read, which is a narrow pipe compared with the archive.
+    clean = staged_trade(spark, conn).persist(StorageLevel.MEMORY_AND_DISK)
     goods = _raw_goods(jdbc.read_table(spark, conn, "cleaned_goods", schema=schemas.CLEAN_GOODS))
     task1 = _trend(clean, display)
     task2 = _deviation(clean, goods, display)
     results = published.publish(spark, root, {"task1": task1, "task2": task2})
+    clean.unpersist()
     for name in ("task1", "task2"):
         jdbc.write_table(published.read_published(spark, root, name), conn, name)
     return {**counts, **results}

@@ -41,3 +41,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Da
     """
     n = df.limit(max_rows + 1).agg(F.count(F.lit(1))).first()[0]
     return F.broadcast(df) if n <= max_rows else df
+
+
+# Tables derived from the records (one row per code, per partner and year, ...)
+# are broadcast only when they hold at most this many rows.
+DERIVED_ROW_LIMIT = 1_000_000
+
+
+def broadcast_checked(df: DataFrame, max_rows: int = DERIVED_ROW_LIMIT) -> DataFrame:
+    """Materialise a table derived from the records and broadcast it if it is small.
+
+    The table is checkpointed into the shared folder first, so the records are
+    aggregated once and the size check reads the stored result. Within the
+    limit the stored table is broadcast and the large side of the join is
+    never shuffled; beyond it Spark joins by shuffling both sides.
+    """
+    stored = df.checkpoint(eager=True)
+    return broadcast_if_small(stored, max_rows)
