@@ -165,3 +165,28 @@ def goods_category_exports(exports: DataFrame, goods: DataFrame) -> DataFrame:
         .groupBy("year", "goods_category")
         .agg(money_sum(F.col("value")).alias("total_value"), F.count(F.lit(1)).alias("n_rows"))
     )
+
+
+def goods_heading_exports(exports: DataFrame, goods: DataFrame) -> DataFrame:
+    """Yearly goods-export totals per four-digit heading, from six-digit line codes.
+
+    The roll-up of the cleaned records keeps six-digit codes whole, so the
+    heading of a line is its first four characters. Only codes of exactly six
+    ASCII digits count, and rows with a null year or value are left out. The
+    heading's description is the smallest ``Level_2_desc`` of that heading in
+    the goods classification, or null when the heading is not classified.
+    """
+    headings = broadcast_if_small(
+        goods.where(F.col("Level_2").isNotNull())
+        .groupBy(F.col("Level_2").alias("heading"))
+        .agg(F.min("Level_2_desc").alias("heading_desc"))
+    )
+    lines = exports.where(
+        F.col("code").rlike("^[0-9]{6}$") & F.col("year").isNotNull() & F.col("value").isNotNull()
+    )
+    totals = lines.groupBy("year", F.substring("code", 1, 4).alias("heading")).agg(
+        money_sum(F.col("value")).alias("total_value"), F.count(F.lit(1)).alias("n_rows")
+    )
+    return totals.join(headings, "heading", "left").select(
+        "year", "heading", "heading_desc", "total_value", "n_rows"
+    )

@@ -109,7 +109,9 @@ def partner_export_clusters(exports: DataFrame, goods: DataFrame, k: int = 5, se
     """
     from pyspark.ml.functions import vector_to_array
 
-    features = mix_vectors(exports, goods)
+    # One row per partner; stored once so that the k-means iterations do not
+    # rescan the records.
+    features = mix_vectors(exports, goods).checkpoint(eager=True)
     model = fit_clusters(features, k, seed)
     centres = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in model.clusterCenters()])
     assigned = model.transform(features)

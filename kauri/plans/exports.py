@@ -182,3 +182,19 @@ FROM ge JOIN ch ON ({whole_number_sql('ge.code')}) = ch.chapter
 WHERE year IS NOT NULL AND value IS NOT NULL
 GROUP BY year, goods_category
 """
+
+
+def goods_heading_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly goods-export totals per four-digit heading, from six-digit line codes."""
+    return classes.goods_heading_exports(exports(spark, folder), goods(spark, folder))
+
+
+GOODS_HEADING_EXPORTS_SQL = f"""{_EXPORTS},
+h AS (SELECT Level_2 AS heading, min(Level_2_desc) AS heading_desc
+      FROM goods_classes WHERE Level_2 IS NOT NULL GROUP BY Level_2),
+t AS (SELECT year, substring(code, 1, 4) AS heading, CAST(sum(value) AS DECIMAL(38,2)) AS total_value,
+             count(*) AS n_rows
+      FROM ge WHERE regexp_full_match(code, '[0-9]{{6}}') AND year IS NOT NULL AND value IS NOT NULL
+      GROUP BY 1, 2)
+SELECT t.year, t.heading, h.heading_desc, t.total_value, t.n_rows FROM t LEFT JOIN h ON t.heading = h.heading
+"""

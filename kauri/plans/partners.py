@@ -97,3 +97,17 @@ FROM (
   WHERE time_ref IS NOT NULL AND account IN ('Exports', 'Imports')
   GROUP BY 1, 2, 3) AS t
 """
+
+
+def partner_balance_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partner, the quarter-over-quarter change of the trade balance."""
+    return partners.partner_balance_trend(cleaned(spark, folder))
+
+
+PARTNER_BALANCE_TREND_SQL = f"""WITH b AS ({TRADE_BALANCE_SQL})
+SELECT country_code, year, quarter, balance, prev_balance,
+       CAST(balance - prev_balance AS DECIMAL(38,2)) AS difference,
+       CASE WHEN balance - prev_balance > 0 THEN 'Increase' ELSE 'Decrease' END AS trend
+FROM (SELECT *, lag(balance) OVER (PARTITION BY country_code ORDER BY year, quarter) AS prev_balance FROM b) AS l
+WHERE prev_balance IS NOT NULL
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from kauri.plans import cleaning, exports, refresh, trends
+from kauri.session import new_run_dir
 from kauri.sources import jdbc, published
 from tests.oracle import assert_same
 
@@ -21,8 +22,8 @@ def test_partitioned_archive_keeps_text_partition_values(spark, odd):
     assert_same(back, odd, cleaning.CLEANED_TRADE_RESULT_SQL)
 
 
-def test_publishing_twice_leaves_one_current_copy(spark, small, tmp_path):
-    root = str(tmp_path / "published")
+def test_publishing_twice_leaves_one_current_copy(spark, small):
+    root = new_run_dir(spark, "publish-twice")
     clean = cleaning.cleaned_trade(spark, small)
     published.publish(spark, root, {"cleaned_data": clean})
     published.publish(spark, root, {"cleaned_data": clean})
@@ -69,8 +70,8 @@ def test_task_results_read_back_numeric(spark, small):
     assert_same(task2, small, exports.DEVIATION_TASK_SQL)
 
 
-def test_scheduled_refresh_is_repeatable(spark, small, tmp_path):
-    root = str(tmp_path / "published")
+def test_scheduled_refresh_is_repeatable(spark, small):
+    root = new_run_dir(spark, "refresh-twice")
     conn = jdbc.session_connection(spark)
     first = refresh.refresh(spark, small, root, conn)
     tables = {n: _multiset(published.read_published(spark, root, n)) for n in first}

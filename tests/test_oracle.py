@@ -24,6 +24,8 @@ CASES = {
     "top_partners_per_year": (partners.top_partners_per_year, partners.TOP_PARTNERS_PER_YEAR_SQL),
     "partner_share_of_trade": (partners.partner_share_of_trade, partners.PARTNER_SHARE_OF_TRADE_SQL),
     "trade_balance": (partners.trade_balance, partners.TRADE_BALANCE_SQL),
+    "partner_balance_trend": (partners.partner_balance_trend, partners.PARTNER_BALANCE_TREND_SQL),
+    "goods_heading_exports": (exports.goods_heading_exports, exports.GOODS_HEADING_EXPORTS_SQL),
     "period_change": (trends.period_change, trends.PERIOD_CHANGE_SQL),
     "partner_trend_all": (trends.partner_trend_all, trends.PARTNER_TREND_ALL_SQL),
     "top_partner_trend": (trends.top_partner_trend, trends.TOP_PARTNER_TREND_SQL),
