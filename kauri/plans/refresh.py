@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kauri import schemas
 from kauri.operators import cleaning, exports as ex, partners, trends
+from kauri.plans.common import CLEANED_TRADE_SQL
+from kauri.plans.exports import DEVIATION_TASK_SQL
+from kauri.plans.trends import TREND_TASK_SQL
 from kauri.session import new_run_dir, shared_dir
 from kauri.sources import jdbc, published
 from kauri.sources.tables import read_tables
@@ -71,15 +74,22 @@ def ingest(
 
 
 def staged_trade(spark: SparkSession, conn: jdbc.Connection, num_partitions: int = 8) -> DataFrame:
-    """The staged cleaned trade records, read back in parallel ranges of the period."""
+    """The staged cleaned trade records, read back in parallel ranges of the period.
+
+    The ranges split the table's own period span, which the database reports;
+    rows with no period are read with the first range.
+    """
+    lower, upper = jdbc.column_bounds(spark, conn, "cleaned_data", "time_ref")
+    if lower is None:
+        return jdbc.read_table(spark, conn, "cleaned_data", schema=schemas.CLEAN_TRADE)
     return jdbc.read_table(
         spark,
         conn,
         "cleaned_data",
         schema=schemas.CLEAN_TRADE,
         split_column="time_ref",
-        lower_bound="2014-01-01",
-        upper_bound="2025-12-31",
+        lower_bound=lower.isoformat(),
+        upper_bound=upper.isoformat(),
         num_partitions=num_partitions,
     )
 
@@ -142,18 +152,26 @@ def refresh(
     root: str,
     conn: jdbc.Connection,
     display: bool = False,
+    analysis_source: str = "database",
 ) -> dict[str, int]:
     """One full run: ingest, stage, compute both tasks from the staged tables, publish.
 
     The analysis starts only after staging has completed and reads the staged
-    tables. ``task1`` and ``task2`` replace their database tables and are also
-    published as Parquet versions. Returns the row count of every output.
+    tables: from the database by default, or with ``analysis_source="archive"``
+    from the Parquet archive, which is the choice for data too large to pass
+    through a database. ``task1`` and ``task2`` replace their database tables
+    and are also published as Parquet versions. Returns the row count of every
+    output.
     """
     counts = ingest(spark, folder, root, conn)
-    # Both tasks read the staged records; keeping them once saves a second
-    # database read, which is a narrow pipe compared with the archive.
-    clean = staged_trade(spark, conn).persist(StorageLevel.MEMORY_AND_DISK)
-    goods = _raw_goods(jdbc.read_table(spark, conn, "cleaned_goods", schema=schemas.CLEAN_GOODS))
+    if analysis_source == "archive":
+        clean = published.read_published(spark, root, "cleaned_data", schemas.CLEAN_TRADE)
+        goods = _raw_goods(published.read_published(spark, root, "cleaned_goods", schemas.CLEAN_GOODS))
+    else:
+        # Both tasks read the staged records; keeping them once saves a second
+        # read through the database connection.
+        clean = staged_trade(spark, conn).persist(StorageLevel.MEMORY_AND_DISK)
+        goods = _raw_goods(jdbc.read_table(spark, conn, "cleaned_goods", schema=schemas.CLEAN_GOODS))
     task1 = _trend(clean, display)
     task2 = _deviation(clean, goods, display)
     results = published.publish(spark, root, {"task1": task1, "task2": task2})
@@ -175,6 +193,16 @@ def scheduled_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _counts(spark, counts)
 
 
+REFRESH_COUNTS_SQL = f"""
+SELECT 'cleaned_data' AS table_name, count(*) AS n_rows FROM ({CLEANED_TRADE_SQL}) AS c
+UNION ALL SELECT 'cleaned_goods', count(*) FROM goods_classes
+UNION ALL SELECT 'cleaned_countries', count(*) FROM country_classes
+UNION ALL SELECT 'cleaned_services', count(*) FROM service_classes
+UNION ALL SELECT 'task1', count(*) FROM ({TREND_TASK_SQL}) AS t1
+UNION ALL SELECT 'task2', count(*) FROM ({DEVIATION_TASK_SQL}) AS t2
+"""
+
+
 def jdbc_stage_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the four cleaned tables in the database and read the trade records back."""
     conn = jdbc.session_connection(spark)
@@ -202,6 +230,12 @@ def jdbc_publish_results(spark: SparkSession, folder: str) -> DataFrame:
     return _counts(spark, counts)
 
 
+PUBLISH_RESULTS_SQL = f"""
+SELECT 'task1' AS table_name, count(*) AS n_rows FROM ({TREND_TASK_SQL}) AS t1
+UNION ALL SELECT 'task2', count(*) FROM ({DEVIATION_TASK_SQL}) AS t2
+"""
+
+
 def parquet_archive(spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Archive the cleaned trade records as Parquet and read the archive back."""
     root = new_run_dir(spark, "archive")
@@ -221,6 +255,13 @@ def parquet_single_file_dims(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name STRING, n_files INT, n_rows BIGINT")
 
 
+SINGLE_FILE_DIMS_SQL = """
+SELECT 'cleaned_goods' AS table_name, CAST(1 AS INTEGER) AS n_files, count(*) AS n_rows FROM goods_classes
+UNION ALL SELECT 'cleaned_countries', 1, count(*) FROM country_classes
+UNION ALL SELECT 'cleaned_services', 1, count(*) FROM service_classes
+"""
+
+
 def published_files(spark: SparkSession, root: str, table: str) -> list[str]:
     """The data files of a table's current version."""
     return spark.read.parquet(published.current_path(spark, root, table)).inputFiles()

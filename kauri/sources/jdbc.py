@@ -137,3 +137,15 @@ def read_table(
     if schema is None:
         return df
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def column_bounds(spark: SparkSession, conn: Connection, table: str, column: str):
+    """The smallest and largest non-null value of ``column``, computed by the database."""
+    bounds = (
+        spark.read.format("jdbc")
+        .options(**conn.options())
+        .option("query", f'SELECT MIN("{column}") AS lo, MAX("{column}") AS hi FROM {table}')
+        .load()
+        .first()
+    )
+    return bounds[0], bounds[1]

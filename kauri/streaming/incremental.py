@@ -83,16 +83,18 @@ def fold_batch(batch: DataFrame, batch_id: int, root: str, goods: DataFrame) ->
     )
     earlier = _previous(spark, root, "export_winners", batch_id, winner_schema)
     winners = ex.export_winners(earlier.unionByName(ex.export_winners(exports)))
-    version = batch_version(batch_id)
-    published.publish(
-        spark, root, {"pair_sums": pair, "code_sums": sums, "export_winners": winners}, version=version
-    )
-    state = {t: published.read_published(spark, root, t) for t in STATE_TABLES}
+    state = {
+        "pair_sums": pair.persist(),
+        "code_sums": sums.persist(),
+        "export_winners": winners.persist(),
+    }
     task1 = trends.trend_from_totals(trends.pair_totals_from_sums(state["pair_sums"]))
     task2 = ex.deviation_from_parts(
         state["export_winners"], ex.means_from_sums(state["code_sums"]), goods
     )
-    published.publish(spark, root, {"task1": task1, "task2": task2}, version=version)
+    published.publish(spark, root, {**state, "task1": task1, "task2": task2}, version=batch_version(batch_id))
+    for df in state.values():
+        df.unpersist()
     batch.unpersist()
 
 
