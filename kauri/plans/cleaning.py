@@ -14,6 +14,8 @@ from kauri.plans.common import (
     exports,
     goods,
 )
+from kauri.session import new_run_dir
+from kauri.sources import published
 from kauri.sources.tables import read_table
 
 
@@ -124,9 +126,17 @@ FROM n, (VALUES (1, 'time_ref', 'int'), (2, 'account', 'string'), (3, 'code', 's
 """
 
 
-def validate_and_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw records that cleaning drops or cannot fully read, each with its reasons."""
-    return quality.quarantined(read_table(spark, folder, "trade_records"))
+def validate_and_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Raw records that cleaning drops or cannot fully read, each with its reasons.
+
+    Every raw record is published either in ``valid_records`` or in
+    ``quarantined_records`` (with its reasons) under ``root``, by default a new
+    folder in the shared folder; the quarantined table is returned.
+    """
+    root = root or new_run_dir(spark, "quarantine")
+    valid, rejected = quality.split_valid(read_table(spark, folder, "trade_records"))
+    published.publish(spark, root, {"valid_records": valid, "quarantined_records": rejected})
+    return published.read_published(spark, root, "quarantined_records")
 
 
 VALIDATE_AND_QUARANTINE_SQL = f"""

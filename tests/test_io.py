@@ -83,3 +83,12 @@ def test_scheduled_refresh_is_repeatable(spark, small):
     assert first["task2"] == exports.deviation_rows(spark, small).count()
     assert first["cleaned_data"] == cleaning.cleaned_trade(spark, small).count()
     assert_same(published.read_published(spark, root, "task2"), small, exports.DEVIATION_TASK_SQL)
+
+
+def test_quarantine_publishes_every_row_once(spark, odd):
+    root = new_run_dir(spark, "quarantine-test")
+    rejected = cleaning.validate_and_quarantine(spark, odd, root)
+    assert_same(rejected, odd, cleaning.VALIDATE_AND_QUARANTINE_SQL)
+    valid = published.read_published(spark, root, "valid_records")
+    total = spark.read.parquet(f"{odd}/trade_records.parquet").count()
+    assert valid.count() + rejected.count() == total
