@@ -1,6 +1,6 @@
 """Joins of the trade records with the three classifications.
 
-The classifications are fixed reference tables of a few hundred to a few
+The classifications are fixed lookup tables of a few hundred to a few
 thousand rows. They are broadcast after a size check, so the trade records are
 joined where they lie and never shuffled for a label.
 """

@@ -134,7 +134,7 @@ def deviation_from_parts(winners: DataFrame, means: DataFrame, goods: DataFrame)
 
 
 def deviation_task(exports: DataFrame, goods: DataFrame) -> DataFrame:
-    """Task 2 as first computed: each largest export row with its code's mean and deviation.
+    """Task 2 by largest single row: each largest export row with its code's mean and deviation.
 
     Every winner is paired with each baseline row of the same code text; a
     winner without one is dropped. ``deviation = value - mean_value``, exact in

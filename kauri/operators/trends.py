@@ -259,7 +259,7 @@ def trend_from_totals(totals: DataFrame) -> DataFrame:
 
 
 def pair_trend_fanout(clean: DataFrame, a: str = "CN", b: str = "AU") -> DataFrame:
-    """Task 1 as first computed: per period, the trend of two fixed partners.
+    """Task 1 with fan-out totals: per period, the trend of two fixed partners.
 
     The totals are the fan-out totals of :func:`pair_totals_fanout`; periods
     are compared with the preceding period in (year, month) order.

@@ -27,8 +27,8 @@ def largest_export_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 _PRODUCT_CODE = f"coalesce(({whole_number_sql('code')}) <> 0, false)"
 
-# The oracle joins the rows back to their group maxima, as the job first did,
-# which checks the ranking form independently.
+# The SQL statement joins the rows back to their group maxima, which checks
+# the ranking form independently.
 _WINNERS = f"""{_EXPORTS},
 mx AS (SELECT country_code, year, max(value) AS value FROM ge GROUP BY country_code, year),
 winners AS (
@@ -73,7 +73,7 @@ SELECT code, CAST(mean_value AS DOUBLE) AS mean_value, goods_category FROM basel
 
 
 def deviation_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Task 2 as first computed, without publishing: winners with mean and deviation."""
+    """Task 2 by largest single row, without publishing: winners with mean and deviation."""
     return ex.deviation_task(exports(spark, folder), goods(spark, folder))
 
 

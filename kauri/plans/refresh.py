@@ -13,6 +13,7 @@ rebuilds everything.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -68,8 +69,14 @@ def ingest(
         partition_by={"cleaned_data": partition_by},
     )
     if conn is not None:
-        for name in CLEANED_TABLES:
-            jdbc.write_table(published.read_published(spark, root, name), conn, name)
+        paths = published.current_paths(spark, root)
+
+        def stage(name: str) -> None:
+            jdbc.write_table(spark.read.parquet(paths[name]), conn, name)
+
+        # Each table goes over its own connections; the four loads run side by side.
+        with ThreadPoolExecutor(max_workers=len(CLEANED_TABLES)) as pool:
+            list(pool.map(stage, CLEANED_TABLES))
     return counts
 
 
@@ -124,7 +131,7 @@ def _raw_goods(clean_goods: DataFrame) -> DataFrame:
 
 
 def trend_task(spark: SparkSession, folder: str, display: bool = True) -> DataFrame:
-    """Task 1 as first computed, published to the database table ``task1``.
+    """Task 1 with fan-out totals, published to the database table ``task1``.
 
     Shows the top two partners and a formatted copy; returns the published rows.
     """
@@ -135,7 +142,7 @@ def trend_task(spark: SparkSession, folder: str, display: bool = True) -> DataFr
 
 
 def deviation_task(spark: SparkSession, folder: str, display: bool = True) -> DataFrame:
-    """Task 2 as first computed, published to the database table ``task2``.
+    """Task 2 by largest single row, published to the database table ``task2``.
 
     Shows the report in year order; returns the published rows.
     """

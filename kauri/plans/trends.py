@@ -109,7 +109,7 @@ def pair_totals_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return trends.pair_totals_fanout(cleaned(spark, folder), "CN", "AU")
 
 
-# The oracle pairs the rows for real, so it checks the closed form independently.
+# The SQL statement pairs the rows for real, so it checks the closed form independently.
 _PAIRS = f"""{_CLEAN},
 d AS (SELECT CAST(year(time_ref) AS INTEGER) AS year, CAST(month(time_ref) AS INTEGER) AS month,
              country_code, value FROM clean WHERE time_ref IS NOT NULL),
@@ -126,7 +126,7 @@ SELECT year, month, total_a, total_b FROM pairs
 
 
 def trend_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Task 1 as first computed, without publishing: the CN and AU trend per month."""
+    """Task 1 with fan-out totals, without publishing: the CN and AU trend per month."""
     return trends.pair_trend_fanout(cleaned(spark, folder), "CN", "AU")
 
 

@@ -69,6 +69,6 @@ TABLES = {
     "service_classes": SERVICE_CLASSES,
 }
 
-# The classification tables are fixed reference data. Joins broadcast them only
+# The classification tables are fixed lookup tables. Joins broadcast them only
 # after checking that they stay below this many rows.
 DIMENSION_ROW_LIMIT = 200_000

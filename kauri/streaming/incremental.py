@@ -24,7 +24,6 @@ exactly the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kauri import schemas
@@ -58,13 +57,11 @@ def publish_dimensions(
     )
 
 
-def _previous(spark: SparkSession, root: str, table: str, batch_id: int, schema) -> DataFrame:
-    """The newest state of ``table`` published by a batch before ``batch_id``, else empty."""
-    log = published.current_versions(spark, root, before=f"{batch_id:012d}")
-    row = log.where(F.col("table_name") == table).first()
-    if row is None:
+def _previous(spark: SparkSession, paths: dict[str, str], table: str, schema) -> DataFrame:
+    """The newest state of ``table`` published by an earlier batch, else an empty table."""
+    if table not in paths:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(row["path"])
+    return spark.read.parquet(paths[table])
 
 
 def fold_batch(batch: DataFrame, batch_id: int, root: str, goods: DataFrame) -> None:
@@ -75,13 +72,12 @@ def fold_batch(batch: DataFrame, batch_id: int, root: str, goods: DataFrame) ->
     exports = cleaning.goods_exports(clean)
     winner_schema = exports.select(*ex.WINNER_COLUMNS).schema
 
-    pair = trends.merge_pair_sums(
-        _previous(spark, root, "pair_sums", batch_id, _PAIR_SUMS), trends.pair_sums(clean)
-    )
-    sums = ex.merge_code_sums(
-        _previous(spark, root, "code_sums", batch_id, _CODE_SUMS), ex.code_sums(exports)
-    )
-    earlier = _previous(spark, root, "export_winners", batch_id, winner_schema)
+    # The log holds one entry per table and batch; only earlier batches count,
+    # so a replayed batch starts from the same state as its first attempt.
+    paths = published.current_paths(spark, root, before=f"{batch_id:012d}")
+    pair = trends.merge_pair_sums(_previous(spark, paths, "pair_sums", _PAIR_SUMS), trends.pair_sums(clean))
+    sums = ex.merge_code_sums(_previous(spark, paths, "code_sums", _CODE_SUMS), ex.code_sums(exports))
+    earlier = _previous(spark, paths, "export_winners", winner_schema)
     winners = ex.export_winners(earlier.unionByName(ex.export_winners(exports)))
     state = {
         "pair_sums": pair.persist(),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from kauri.plans import cleaning, exports, refresh, trends
 from kauri.session import new_run_dir
 from kauri.sources import jdbc, published
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 
 def _multiset(df):

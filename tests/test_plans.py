@@ -9,7 +9,7 @@ import re
 import pytest
 
 from kauri.plans import classes, cleaning, exports, partners, trends
-from tests.test_oracle import CASES
+from tests.test_sql_statements import CASES
 
 PYTHON_OR_PAIRS = (
     "BatchEvalPython",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from kauri.plans import classes, cleaning, exports, partners, trends
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = {
     "parse_period": (cleaning.parse_period, cleaning.PARSE_PERIOD_SQL),
