@@ -190,3 +190,32 @@ def goods_heading_exports(exports: DataFrame, goods: DataFrame) -> DataFrame:
     return totals.join(headings, "heading", "left").select(
         "year", "heading", "heading_desc", "total_value", "n_rows"
     )
+
+
+def services_trend_by_level(clean: DataFrame, services: DataFrame) -> DataFrame:
+    """Quarterly services totals per level of the services hierarchy.
+
+    Each dated services record with a value counts once, at the level of its
+    own code; codes missing from the services classification are left out.
+    The records are aggregated per (code, quarter) before they meet the
+    hierarchy, so only those totals are joined. Columns: level, year,
+    quarter, n_codes, total_value and n_rows.
+    """
+    rows = clean.where(
+        (F.col("product_type") == "Services")
+        & F.col("time_ref").isNotNull()
+        & F.col("value").isNotNull()
+    )
+    per_code = rows.groupBy(
+        "code", F.year("time_ref").alias("year"), F.quarter("time_ref").alias("quarter")
+    ).agg(money_sum(F.col("value")).alias("_total"), F.count(F.lit(1)).alias("_n"))
+    levels = broadcast_if_small(service_hierarchy(services).select("code", "level"))
+    return (
+        per_code.join(levels, "code", "inner")
+        .groupBy("level", "year", "quarter")
+        .agg(
+            F.count(F.lit(1)).alias("n_codes"),
+            money_sum(F.col("_total")).alias("total_value"),
+            F.sum("_n").alias("n_rows"),
+        )
+    )

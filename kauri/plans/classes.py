@@ -68,7 +68,7 @@ def services_by_class(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-SERVICES_BY_CLASS_SQL = f"""{_CLEAN},
+_SERVICE_LEVELS = """
 h AS (
   SELECT s.code, s.service_label,
          CAST(1 + (SELECT count(*) FROM service_classes AS p
@@ -76,7 +76,9 @@ h AS (
          (SELECT p.code FROM service_classes AS p
           WHERE length(p.code) < length(s.code) AND starts_with(s.code, p.code)
           ORDER BY length(p.code) DESC LIMIT 1) AS parent_code
-  FROM service_classes AS s)
+  FROM service_classes AS s)"""
+
+SERVICES_BY_CLASS_SQL = f"""{_CLEAN},{_SERVICE_LEVELS}
 SELECT t.code, t.year, t.account, h.service_label, h.level, h.parent_code, t.total_value, t.n_rows
 FROM (SELECT code, CAST(year(time_ref) AS INTEGER) AS year, account,
              CAST(sum(value) AS DECIMAL(38,2)) AS total_value, count(*) AS n_rows
@@ -85,3 +87,20 @@ FROM (SELECT code, CAST(year(time_ref) AS INTEGER) AS year, account,
       GROUP BY 1, 2, 3) AS t
 JOIN h ON t.code = h.code
 """
+
+
+def services_trend_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly services totals per level of the services hierarchy."""
+    return classes.services_trend_by_level(
+        cleaned(spark, folder), read_table(spark, folder, "service_classes")
+    )
+
+
+SERVICES_TREND_BY_LEVEL_SQL = f"""{_CLEAN},{_SERVICE_LEVELS}
+SELECT h.level, CAST(year(time_ref) AS INTEGER) AS year, CAST(quarter(time_ref) AS INTEGER) AS quarter,
+       count(DISTINCT clean.code) AS n_codes, CAST(sum(value) AS DECIMAL(38,2)) AS total_value,
+       count(*) AS n_rows
+FROM clean JOIN h ON clean.code = h.code
+WHERE product_type = 'Services' AND time_ref IS NOT NULL AND value IS NOT NULL
+GROUP BY 1, 2, 3
+"""

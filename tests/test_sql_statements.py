@@ -50,6 +50,7 @@ CASES = {
     "labeled_trade": (classes.labeled_trade, classes.LABELED_TRADE_SQL),
     "unclassified_trade": (classes.unclassified_trade, classes.UNCLASSIFIED_TRADE_SQL),
     "services_by_class": (classes.services_by_class, classes.SERVICES_BY_CLASS_SQL),
+    "services_trend_by_level": (classes.services_trend_by_level, classes.SERVICES_TREND_BY_LEVEL_SQL),
 }
 
 
