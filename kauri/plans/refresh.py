@@ -25,10 +25,17 @@ from kauri.plans.exports import DEVIATION_TASK_SQL
 from kauri.plans.trends import TREND_TASK_SQL
 from kauri.session import new_run_dir, shared_dir
 from kauri.sources import jdbc, published
+from kauri.sources.parquet import read_archive
 from kauri.sources.tables import read_tables
 
 CLEANED_TABLES = ("cleaned_data", "cleaned_goods", "cleaned_countries", "cleaned_services")
 DIMENSIONS = ("cleaned_goods", "cleaned_countries", "cleaned_services")
+CLEANED_SCHEMAS = {
+    "cleaned_data": schemas.CLEAN_TRADE,
+    "cleaned_goods": schemas.CLEAN_GOODS,
+    "cleaned_countries": schemas.COUNTRY_CLASSES,
+    "cleaned_services": schemas.SERVICE_CLASSES,
+}
 
 
 def published_root(spark: SparkSession) -> str:
@@ -72,7 +79,8 @@ def ingest(
         paths = published.current_paths(spark, root)
 
         def stage(name: str) -> None:
-            jdbc.write_table(spark.read.parquet(paths[name]), conn, name)
+            stored = read_archive(spark, paths[name], CLEANED_SCHEMAS[name])
+            jdbc.write_table(stored, conn, name)
 
         # Each table goes over its own connections; the four loads run side by side.
         with ThreadPoolExecutor(max_workers=len(CLEANED_TABLES)) as pool:

@@ -92,3 +92,11 @@ def test_quarantine_publishes_every_row_once(spark, odd):
     valid = published.read_published(spark, root, "valid_records")
     total = spark.read.parquet(f"{odd}/trade_records.parquet").count()
     assert valid.count() + rejected.count() == total
+
+
+def test_partitioned_ingest_stages_exact_rows(spark, odd):
+    root = new_run_dir(spark, "ingest-partitioned")
+    conn = jdbc.session_connection(spark)
+    refresh.ingest(spark, odd, root, conn, partition_by=["account"])
+    staged = jdbc.read_table(spark, conn, "cleaned_data", schema=refresh.CLEANED_SCHEMAS["cleaned_data"])
+    assert_same(staged, odd, cleaning.CLEANED_TRADE_RESULT_SQL)
