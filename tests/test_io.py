@@ -100,3 +100,14 @@ def test_partitioned_ingest_stages_exact_rows(spark, odd):
     refresh.ingest(spark, odd, root, conn, partition_by=["account"])
     staged = jdbc.read_table(spark, conn, "cleaned_data", schema=refresh.CLEANED_SCHEMAS["cleaned_data"])
     assert_same(staged, odd, cleaning.CLEANED_TRADE_RESULT_SQL)
+
+
+def test_command_line_publishes_a_job(spark, small):
+    from kauri.__main__ import JOBS, main
+
+    assert {"scheduled_refresh", "top_partner_trend", "deviation_task"} <= set(JOBS)
+    out = new_run_dir(spark, "cli")
+    main(["partner_totals", small, "--out", out])
+    assert published.read_published(spark, out, "partner_totals").count() == cleaning.cleaned_trade(
+        spark, small
+    ).select("country_code").distinct().count()
