@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kauri.functions import cents, is_product_code, mean_half_up, money_sum, percent_half_up, whole_number
+from kauri.operators.cleaning import drop_zero_code
 from kauri.session import broadcast_checked, broadcast_if_small
 
 WINNER_COLUMNS = (
@@ -51,7 +52,7 @@ def largest_export_rows(exports: DataFrame) -> DataFrame:
     winners with a zero, null or non-numeric code dropped, so a group won by
     such a code gives no row and no runner-up takes its place.
     """
-    return export_winners(exports).where(is_product_code(F.col("code")))
+    return drop_zero_code(export_winners(exports))
 
 
 def category_codes(goods: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ def category_baseline(exports: DataFrame, goods: DataFrame, exact: bool = False)
 
 def deviation_from_parts(winners: DataFrame, means: DataFrame, goods: DataFrame) -> DataFrame:
     """Task 2 from export winners and per-code means (see :func:`deviation_task`)."""
-    kept = winners.where(is_product_code(F.col("code")))
+    kept = drop_zero_code(winners)
     baseline = baseline_from_means(means, goods, exact=True)
     joined = kept.join(baseline, "code", "inner")
     return joined.select(

@@ -20,6 +20,7 @@ from kauri.functions import (
     trend_label,
     whole_dollars_text,
 )
+from kauri.operators.cleaning import for_partners
 
 _SUM = "decimal(38,2)"
 
@@ -193,7 +194,7 @@ def pair_sums(clean: DataFrame, a: str = "CN", b: str = "AU") -> DataFrame:
     ``n_a``/``n_b`` count rows (null values included) and ``s_a``/``s_b`` sum the
     non-null values. Sums of disjoint inputs merge by adding them up.
     """
-    pair = clean.where(F.col("time_ref").isNotNull() & F.col("country_code").isin(a, b))
+    pair = for_partners(clean, (a, b)).where(F.col("time_ref").isNotNull())
     is_a = F.col("country_code") == a
     is_b = F.col("country_code") == b
     return pair.groupBy(

@@ -25,7 +25,7 @@ from kauri.plans.exports import DEVIATION_TASK_SQL
 from kauri.plans.trends import TREND_TASK_SQL
 from kauri.session import new_run_dir, shared_dir
 from kauri.sources import jdbc, published
-from kauri.sources.parquet import read_archive
+from kauri.sources.parquet import data_files, read_archive
 from kauri.sources.tables import read_tables
 
 CLEANED_TABLES = ("cleaned_data", "cleaned_goods", "cleaned_countries", "cleaned_services")
@@ -279,5 +279,5 @@ UNION ALL SELECT 'cleaned_services', 1, count(*) FROM service_classes
 
 def published_files(spark: SparkSession, root: str, table: str) -> list[str]:
     """The data files of a table's current version."""
-    return spark.read.parquet(published.current_path(spark, root, table)).inputFiles()
+    return data_files(spark, published.current_path(spark, root, table))
 

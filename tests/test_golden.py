@@ -188,3 +188,21 @@ def test_half_up_division_is_exact(spark):
     )
     got = [r.q for r in df.select(divide_half_up(F.col("n"), F.col("d")).alias("q")).collect()]
     assert [None if q is None else int(q) for q in got] == [3, -3, 2, 1, 0, -3, None]
+
+
+def test_inferred_csv_loses_leading_zeros_that_declared_schemas_keep(spark):
+    import os
+    import tempfile
+
+    from kauri.sources import csv
+
+    # Made-up two-row delivery file.
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "t.csv")
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        out.write("time_ref,account,code,country_code,product_type,value,received_at\r\n")
+        out.write("202003,Exports,0401,NA,Goods,1.50,2020-05-01 00:00:00.000001+00:00\r\n")
+        out.write("202006,Exports,00,AU,Goods,2.00,2020-08-01 00:00:00.000000+00:00")
+    inferred = [r.code for r in csv.infer_csv(spark, path).orderBy("time_ref").collect()]
+    declared = [r.code for r in csv.read_csv(spark, path, RAW_TRADE).rows.orderBy("time_ref").collect()]
+    assert inferred == [401, 0]
+    assert declared == ["0401", "00"]
