@@ -72,3 +72,30 @@ def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected = tagged.where(F.size("reasons") > 0)
     return valid, rejected
 
+
+
+def late_deliveries(clean: DataFrame, late_after_days: int = 90) -> DataFrame:
+    """Per period (year, month), how much arrived late and how late the last rows were.
+
+    A row is late when its ``received_at`` is more than ``late_after_days``
+    days after its period's month ended (midnight UTC starting the next
+    month). Dated rows only. Columns: year, month, n_rows, n_late,
+    late_value (sum of the late rows' non-null values, 0 when none),
+    first_received and last_received.
+    """
+    dated = clean.where(F.col("time_ref").isNotNull())
+    month_end = F.make_timestamp(
+        F.year(F.add_months("time_ref", 1)),
+        F.month(F.add_months("time_ref", 1)),
+        F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"),
+    )
+    late = F.col("received_at") > month_end + F.make_interval(days=F.lit(late_after_days))
+    return dated.groupBy(
+        F.year("time_ref").alias("year"), F.month("time_ref").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(late).alias("n_late"),
+        F.coalesce(F.sum(F.when(late, F.col("value"))), F.lit(0)).cast("decimal(38,2)").alias("late_value"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    )

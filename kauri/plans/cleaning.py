@@ -152,3 +152,20 @@ SELECT * FROM (
   FROM trade_records) AS t
 WHERE len(reasons) > 0
 """
+
+
+def late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per period, the rows and value that arrived more than 90 days after the month ended."""
+    return quality.late_deliveries(cleaned(spark, folder), 90)
+
+
+LATE_DELIVERIES_SQL = f"""WITH clean AS ({CLEANED_TRADE_SQL}),
+d AS (SELECT *, received_at > timezone('UTC', CAST(date_trunc('month', time_ref) + INTERVAL 1 MONTH AS TIMESTAMP)
+                                              + INTERVAL 90 DAY) AS late
+      FROM clean WHERE time_ref IS NOT NULL)
+SELECT CAST(year(time_ref) AS INTEGER) AS year, CAST(month(time_ref) AS INTEGER) AS month,
+       count(*) AS n_rows, count(*) FILTER (WHERE late) AS n_late,
+       CAST(coalesce(sum(value) FILTER (WHERE late), 0) AS DECIMAL(38,2)) AS late_value,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM d GROUP BY 1, 2
+"""

@@ -18,6 +18,7 @@ CASES = {
     "repeated_rows_report": (cleaning.repeated_rows_report, cleaning.REPEATED_ROWS_REPORT_SQL),
     "profile_table": (cleaning.profile_table, cleaning.PROFILE_TABLE_SQL),
     "validate_and_quarantine": (cleaning.validate_and_quarantine, cleaning.VALIDATE_AND_QUARANTINE_SQL),
+    "late_deliveries": (cleaning.late_deliveries, cleaning.LATE_DELIVERIES_SQL),
     "partner_totals": (partners.partner_totals, partners.PARTNER_TOTALS_SQL),
     "top_partners": (partners.top_partners, partners.TOP_PARTNERS_SQL),
     "top_partners_by_count": (partners.top_partners_by_count, partners.TOP_PARTNERS_BY_COUNT_SQL),
