@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kauri.operators import partners
-from kauri.plans.common import CLEANED_TRADE_SQL, cleaned
+from kauri.plans.common import CLEANED_TRADE_SQL, GOODS_EXPORTS_SQL, cleaned, exports
 
 _CLEAN = f"WITH clean AS ({CLEANED_TRADE_SQL})"
 
@@ -111,3 +111,23 @@ SELECT country_code, year, quarter, balance, prev_balance,
 FROM (SELECT *, lag(balance) OVER (PARTITION BY country_code ORDER BY year, quarter) AS prev_balance FROM b) AS l
 WHERE prev_balance IS NOT NULL
 """
+
+
+def export_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, the Herfindahl-Hirschman index of partner shares of goods exports."""
+    return partners.export_concentration(exports(spark, folder))
+
+
+EXPORT_CONCENTRATION_SQL = f"""WITH ge AS ({GOODS_EXPORTS_SQL}),
+t AS (SELECT year, country_code, CAST(sum(value) AS DECIMAL(38,2)) AS v
+      FROM ge WHERE year IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT *, sum(v) OVER (PARTITION BY year) AS total,
+             CASE WHEN sum(v) OVER (PARTITION BY year) <> 0
+                  THEN CAST(v AS DOUBLE) / CAST(sum(v) OVER (PARTITION BY year) AS DOUBLE) END AS share
+      FROM t)
+SELECT year, count(*) AS n_partners, CAST(any_value(total) AS DECIMAL(38,2)) AS total_value,
+       sum(share * share) AS hhi,
+       arg_min(country_code, (-share, country_code)) AS top_partner,
+       max(share) AS top_share
+FROM s GROUP BY year
+"""

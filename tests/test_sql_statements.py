@@ -26,6 +26,7 @@ CASES = {
     "partner_share_of_trade": (partners.partner_share_of_trade, partners.PARTNER_SHARE_OF_TRADE_SQL),
     "trade_balance": (partners.trade_balance, partners.TRADE_BALANCE_SQL),
     "partner_balance_trend": (partners.partner_balance_trend, partners.PARTNER_BALANCE_TREND_SQL),
+    "export_concentration": (partners.export_concentration, partners.EXPORT_CONCENTRATION_SQL),
     "goods_heading_exports": (exports.goods_heading_exports, exports.GOODS_HEADING_EXPORTS_SQL),
     "period_change": (trends.period_change, trends.PERIOD_CHANGE_SQL),
     "partner_trend_all": (trends.partner_trend_all, trends.PARTNER_TREND_ALL_SQL),
