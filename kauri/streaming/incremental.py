@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kauri import schemas
 from kauri.operators import cleaning, exports as ex, trends
 from kauri.sources import published
-from kauri.streaming.jobs import _trigger, batch_version, start_clean_archive
+from kauri.streaming.jobs import apply_trigger, batch_version, start_clean_archive
 
 STATE_TABLES = ("pair_sums", "code_sums", "export_winners")
 DIMENSIONS = ("cleaned_goods", "cleaned_countries", "cleaned_services")
@@ -107,7 +107,7 @@ def start_incremental_refresh(
         raw.writeStream.option("checkpointLocation", f"{checkpoint}/analysis")
         .foreachBatch(lambda batch, batch_id: fold_batch(batch, batch_id, root, goods))
     )
-    return archive, _trigger(analysis, trigger).start()
+    return archive, apply_trigger(analysis, trigger).start()
 
 
 def published_counts(spark: SparkSession, root: str) -> DataFrame:

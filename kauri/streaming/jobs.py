@@ -40,7 +40,8 @@ def delivery_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
     return reader.parquet(landing)
 
 
-def _trigger(writer, trigger: dict | None):
+def apply_trigger(writer, trigger: dict | None):
+    """Set the writer's trigger; by default process everything available, then stop."""
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
@@ -60,7 +61,7 @@ def start_clean_archive(
         .option("compression", "snappy")
         .outputMode("append")
     )
-    return _trigger(writer, trigger).start(archive)
+    return apply_trigger(writer, trigger).start(archive)
 
 
 def partner_running_totals(raw: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def start_partner_totals(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_publisher(root, "partner_totals"))
     )
-    return _trigger(writer, trigger).start()
+    return apply_trigger(writer, trigger).start()
 
 
 def start_top_partners(
@@ -109,7 +110,7 @@ def start_top_partners(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_publisher(root, "top_partners", rank))
     )
-    return _trigger(writer, trigger).start()
+    return apply_trigger(writer, trigger).start()
 
 
 def with_lateness(raw: DataFrame, lateness_days: int) -> DataFrame:
@@ -158,4 +159,4 @@ def start_quarter_totals(
         .option("checkpointLocation", f"{checkpoint}/totals")
         .foreachBatch(_publisher(root, "quarter_totals"))
     )
-    return _trigger(late, trigger).start(late_archive), _trigger(totals, trigger).start()
+    return apply_trigger(late, trigger).start(late_archive), apply_trigger(totals, trigger).start()
