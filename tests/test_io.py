@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from kauri.operators import partners as partner_ops
 from kauri.plans import cleaning, exports, refresh, trends
 from kauri.session import new_run_dir
 from kauri.sources import jdbc, published
@@ -111,3 +112,19 @@ def test_command_line_publishes_a_job(spark, small):
     assert published.read_published(spark, out, "partner_totals").count() == cleaning.cleaned_trade(
         spark, small
     ).select("country_code").distinct().count()
+
+
+def test_failed_publish_leaves_the_previous_version_current(spark, small):
+    import pytest
+    from pyspark.sql import functions as F
+
+    root = new_run_dir(spark, "publish-failure")
+    good = cleaning.cleaned_trade(spark, small)
+    published.publish(spark, root, {"cleaned_data": good, "partner_totals": partner_ops.partner_totals(good)})
+    # A made-up failure part-way through writing the second table.
+    broken = good.withColumn("value", F.raise_error(F.lit("made-up failure")))
+    with pytest.raises(Exception):
+        published.publish(spark, root, {"partner_totals": partner_ops.partner_totals(good), "cleaned_data": broken})
+    assert published.read_published(spark, root, "cleaned_data").count() == good.count()
+    versions = {r.table_name: r.version for r in published.current_versions(spark, root).collect()}
+    assert len(set(versions.values())) == 1
