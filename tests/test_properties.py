@@ -59,3 +59,28 @@ def test_quarantine_and_valid_rows_partition_the_input(spark, odd):
     valid, rejected = quality.split_valid(raw)
     assert valid.count() + rejected.count() == raw.count()
     assert rejected.where(F.size("reasons") == 0).count() == 0
+
+
+def test_half_up_division_matches_decimal_rounding(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from kauri.functions import divide_half_up
+
+    pairs = st.lists(
+        st.tuples(st.integers(-10**15, 10**15), st.integers(-10**7, 10**7).filter(lambda d: d != 0)),
+        min_size=50,
+        max_size=200,
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(pairs)
+    def check(rows):
+        df = spark.createDataFrame(rows, "n LONG, d LONG")
+        got = [int(r.q) for r in df.select(divide_half_up(F.col("n"), F.col("d")).alias("q")).collect()]
+        want = [int((Decimal(n) / Decimal(d)).quantize(Decimal(1), rounding=ROUND_HALF_UP)) for n, d in rows]
+        assert got == want
+
+    check()
