@@ -84,3 +84,38 @@ def test_half_up_division_matches_decimal_rounding(spark):
         assert got == want
 
     check()
+
+
+def test_whole_dollar_text_and_period_dates_match_python(spark):
+    import datetime as dt
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from kauri.functions import period_to_date, whole_dollars_text
+
+    cents = st.lists(st.integers(-10**14, 10**14), min_size=50, max_size=200)
+    periods = st.lists(st.one_of(st.integers(-999999, 9999999), st.integers(199001, 203012)), min_size=50, max_size=200)
+
+    def expected_date(p):
+        if not 100000 <= p <= 999999:
+            return None
+        year, month = divmod(p, 100)
+        return dt.date(year, month, 30) if 1 <= month <= 12 and month != 2 else None
+
+    @settings(max_examples=5, deadline=None)
+    @given(cents, periods)
+    def check(amounts, stamps):
+        money = spark.createDataFrame([(Decimal(c) / 100,) for c in amounts], "x DECIMAL(38,2)")
+        got = [r.t for r in money.select(whole_dollars_text(F.col("x")).alias("t")).collect()]
+        want = []
+        for c in amounts:
+            whole = int((Decimal(c) / 100).quantize(Decimal(1), rounding=ROUND_HALF_EVEN))
+            want.append(f"{whole:,}")
+        assert got == want
+        dates = spark.createDataFrame([(p,) for p in stamps], "p INT")
+        got_dates = [r.d for r in dates.select(period_to_date(F.col("p")).alias("d")).collect()]
+        assert got_dates == [expected_date(p) for p in stamps]
+
+    check()
