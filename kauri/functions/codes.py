@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 TOTAL_LABELS = ("TOT", "TOT (BoP basis)", "TOT (OMT FOB)", "TOT (OMT CIF)", "TOT (OMT VFD)")
 
 _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_ZERO = r"^[+-]?0+$"
 
 
 def whole_number(code: Column) -> Column:
@@ -24,10 +25,11 @@ def is_product_code(code: Column) -> Column:
     """True when the code reads as a whole number other than zero, else false.
 
     Zero codes (``'0'``, ``'00'``) are totals over all goods, and null or
-    non-numeric codes name no product.
+    non-numeric codes name no product. The test is on the text, so it holds
+    for whole numbers of any length.
     """
-    number = whole_number(code)
-    return F.coalesce(number != 0, F.lit(False))
+    text = F.trim(code)
+    return F.coalesce(text.rlike(_WHOLE_NUMBER) & ~text.rlike(_ZERO), F.lit(False))
 
 
 def roll_up_goods_code(code: Column, product_type: Column) -> Column:

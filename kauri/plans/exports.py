@@ -25,7 +25,9 @@ def largest_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     return ex.largest_export_rows(exports(spark, folder))
 
 
-_PRODUCT_CODE = f"coalesce(({whole_number_sql('code')}) <> 0, false)"
+_PRODUCT_CODE = (
+    "coalesce(regexp_full_match(trim(code), '[+-]?[0-9]+') AND NOT regexp_full_match(trim(code), '[+-]?0+'), false)"
+)
 
 # The SQL statement joins the rows back to their group maxima, which checks
 # the ranking form independently.

@@ -206,3 +206,14 @@ def test_inferred_csv_loses_leading_zeros_that_declared_schemas_keep(spark):
     declared = [r.code for r in csv.read_csv(spark, path, RAW_TRADE).rows.orderBy("time_ref").collect()]
     assert inferred == [401, 0]
     assert declared == ["0401", "00"]
+
+
+def test_product_code_test_holds_for_long_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from kauri.functions import is_product_code
+
+    codes = ["04", " 4 ", "+4", "-0", "00", "0", "X1", "0401.0", "44-03", None, "9" * 45, "0" * 45, ""]
+    df = spark.createDataFrame([(c,) for c in codes], "code STRING")
+    got = [r.ok for r in df.select(is_product_code(F.col("code")).alias("ok")).collect()]
+    assert got == [True, True, True, False, False, False, False, False, False, False, True, False, False]
