@@ -36,7 +36,7 @@ JOBS = {
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="kauri", description="Run one named job over a table folder.")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(JOBS), metavar="JOB", help="one of: " + ", ".join(sorted(JOBS)))
     parser.add_argument("folder", help="folder with one Parquet dataset per input table")
     parser.add_argument("--show", type=int, default=20, help="rows to show")
     parser.add_argument("--out", help="publish the result under this folder instead of showing it")
