@@ -7,6 +7,7 @@ import zlib
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 HASH_SPACE = 1 << 20
 
@@ -16,7 +17,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(T.LongType())
 def copy_key(texts: pd.Series) -> pd.Series:
     """The smallest hash of any three words in a row: nearly always the same for a text and its edited copies."""
 
