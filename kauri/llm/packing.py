@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 from kauri.llm.storage import stored
 
 #: Words whose ids one task remembers, texts looked up together, and pieces packed together.
-REMEMBERED, TEXTS_AT_ONCE, BLOCK = 1_000_000, 64, 32_768
+REMEMBERED, TEXTS_AT_ONCE, BLOCK = 1_500_000, 64, 32_768
+
+#: Marks that end many words and always form tokens of their own; below LATIN_END lower case does not depend on a letter's neighbours.
+MARKS, LATIN_END = ".,;:!?*#$%&", "\u0250"
 
 
 @dataclass(frozen=True)
@@ -56,15 +59,25 @@ class WordIds:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _learn(self, parts: set[str]) -> None:
-        plain = [part for part in parts if self.mark not in part]
-        ids = self._encode(self.mark.join(plain))
-        ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
-        data, start = ids.tobytes(), 0
-        for part, end in zip(plain, ends.tolist(), strict=True):
-            self.known[part] = data[start:end]
-            start = end + 4
-        for part in parts.difference(plain):
+        """Add new parts. A word with marks after it takes the ids of both, so that each word is encoded once."""
+        joined = {}
+        for part in parts:
+            word = part.rstrip(MARKS)
+            if word and word.isalpha() and max(word) < LATIN_END:
+                joined[part] = word.lower(), part[len(word) :]
+        whole = parts.difference(joined).union(*joined.values()).difference(self.known)
+        plain = [part for part in whole if self.mark not in part]
+        if plain:
+            ids = self._encode(self.mark.join(plain))
+            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
+            data, start = ids.tobytes(), 0
+            for part, end in zip(plain, ends.tolist(), strict=True):
+                self.known[part] = data[start:end]
+                start = end + 4
+        for part in whole.difference(plain):
             self.known[part] = self._encode(part).tobytes()
+        for part, (word, marks) in joined.items():
+            self.known[part] = self.known[word] + self.known[marks]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
