@@ -28,6 +28,9 @@ DIGEST = 1 << 32
 #: Cells per digest in the first sketch, cells that each table has besides, and steps of taking digests out.
 CELLS, SPARE, STEPS = 2.0, 3, 9
 
+#: Cells take many times the room of the digests they are made from; so many times more partitions keep them in memory.
+PARTITIONS = 4
+
 
 def paragraph_digests(text: Column) -> Column:
     """The digests of a text's paragraphs as an array of ints, repeats included; empty for null and blank texts."""
@@ -88,9 +91,10 @@ def differences(pairs: DataFrame, attempt: int = 0) -> DataFrame:
     paragraphs that only the first version has, below 0 for those of the second. A pair whose sketch could not be
     emptied has a row with a null digest.
     """
+    partitions = PARTITIONS * int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     width = F.ceil((F.size("before") + F.size("after")) * CELLS * 2**attempt / 3).cast("int") + SPARE
     digests = (
-        pairs.repartition("pair").select("pair", width.alias("width"), F.size("before").alias("first"), F.posexplode(F.concat("before", "after")).alias("at", "digest"))
+        pairs.repartition(partitions, "pair").select("pair", width.alias("width"), F.size("before").alias("first"), F.posexplode(F.concat("before", "after")).alias("at", "digest"))
         .select("pair", "width", (F.col("digest").cast("long") + DIGEST // 2).alias("digest"), F.when(F.col("at") < F.col("first"), 1).otherwise(-1).cast("long").alias("sign"))
     )
     entries = F.array(*[_entry(_cell(F.col("digest"), table, attempt), F.col("sign"), F.col("digest") * F.col("sign"), _check(F.col("digest")) * F.col("sign")) for table in range(3)])
