@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 # The five subtotal labels that stand in the partner column instead of a country.
 TOTAL_LABELS = ("TOT", "TOT (BoP basis)", "TOT (OMT FOB)", "TOT (OMT CIF)", "TOT (OMT VFD)")
 
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-_ZERO = r"^[+-]?0+$"
+# \z ends the text; $ would also match before a final line break.
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+_ZERO = r"^[+-]?0+\z"
 
 
 def whole_number(code: Column) -> Column:

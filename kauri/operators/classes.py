@@ -182,7 +182,7 @@ def goods_heading_exports(exports: DataFrame, goods: DataFrame) -> DataFrame:
         .agg(F.min("Level_2_desc").alias("heading_desc"))
     )
     lines = exports.where(
-        F.col("code").rlike("^[0-9]{6}$") & F.col("year").isNotNull() & F.col("value").isNotNull()
+        F.col("code").rlike(r"^[0-9]{6}\z") & F.col("year").isNotNull() & F.col("value").isNotNull()
     )
     totals = lines.groupBy("year", F.substring("code", 1, 4).alias("heading")).agg(
         money_sum(F.col("value")).alias("total_value"), F.count(F.lit(1)).alias("n_rows")

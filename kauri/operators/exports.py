@@ -223,7 +223,7 @@ def export_value_outliers(exports: DataFrame, threshold: float = 3.0) -> DataFra
         rows.groupBy("code")
         .agg(
             F.count(F.lit(1)).alias("_n"),
-            F.avg("value").cast("double").alias("mean_value"),
+            (F.sum("value").cast("double") / F.count("value")).alias("mean_value"),
             F.stddev_samp(F.col("value").cast("double")).alias("stddev_value"),
         )
         .where((F.col("_n") >= 2) & (F.col("stddev_value") > 0))

@@ -51,14 +51,16 @@ def forecast_next_quarter(clean: DataFrame) -> DataFrame:
 def export_mix(exports: DataFrame, goods: DataFrame) -> DataFrame:
     """Per partner, the share of its goods exports carried by each chapter.
 
-    A row's chapter is its code read as a whole number, kept when it is a
-    chapter of the goods classification. Only positive values count towards
+    A row's chapter is its code read as a whole number, for a six-digit line its
+    first two digits, kept when it is a chapter of the goods classification. Only positive values count towards
     the mix. One row per (country_code, chapter) with ``share``.
     """
     chapters = broadcast_if_small(
         goods.select(F.col("Level_1").cast("decimal(38,0)").alias("_chapter")).distinct()
     )
-    rows = exports.where(F.col("value") > 0).withColumn("_chapter", whole_number(F.col("code")))
+    code = F.col("code")
+    chapter = F.when(code.rlike(r"^[0-9]{6}\z"), F.substring(code, 1, 2)).otherwise(code)
+    rows = exports.where(F.col("value") > 0).withColumn("_chapter", whole_number(chapter))
     per_chapter = (
         rows.join(chapters, "_chapter", "inner")
         .groupBy("country_code", F.col("_chapter").cast("int").alias("chapter"))
@@ -71,7 +73,7 @@ def export_mix(exports: DataFrame, goods: DataFrame) -> DataFrame:
 
 
 def mix_vectors(exports: DataFrame, goods: DataFrame) -> DataFrame:
-    """Per partner, its chapter shares as a 100-slot vector (chapter number as index).
+    """Per partner, its chapter shares as a vector with one slot per chapter of the classification.
 
     Columns: country_code, n_chapters, top_chapter, top_share and features.
     """
@@ -84,8 +86,9 @@ def mix_vectors(exports: DataFrame, goods: DataFrame) -> DataFrame:
         F.max_by("chapter", "share").alias("top_chapter"),
         F.max("share").alias("top_share"),
     )
+    chapters = sorted(r[0] for r in goods.select("Level_1").where("Level_1 is not null").distinct().collect())
     dense = F.transform(
-        F.sequence(F.lit(0), F.lit(99)),
+        F.array(*[F.lit(c) for c in chapters]),
         lambda i: F.coalesce(F.element_at(F.col("_mix"), i), F.lit(0.0)),
     )
     return shares.withColumn("features", array_to_vector(dense)).drop("_mix")

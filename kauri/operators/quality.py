@@ -89,7 +89,7 @@ def late_deliveries(clean: DataFrame, late_after_days: int = 90) -> DataFrame:
         F.month(F.add_months("time_ref", 1)),
         F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"),
     )
-    late = F.col("received_at") > month_end + F.make_interval(days=F.lit(late_after_days))
+    late = F.col("received_at") > month_end + F.make_interval(hours=F.lit(24 * late_after_days))
     return dated.groupBy(
         F.year("time_ref").alias("year"), F.month("time_ref").alias("month")
     ).agg(

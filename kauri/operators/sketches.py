@@ -1,7 +1,7 @@
 """Approximate summaries built from mergeable sketches.
 
 Both are ordinary aggregates: every task builds a sketch of its rows per group
-(HyperLogLog++ for distinct counts, a Greenwald-Khanna summary for quantiles)
+(HyperLogLog for distinct counts, a Greenwald-Khanna summary for quantiles)
 and only the sketches cross the shuffle, so a hot group costs one sketch per
 task.
 """
@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 from kauri.schemas import MONEY
 
 
-def approx_distinct_goods_per_partner(clean: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_goods_per_partner(clean: DataFrame, lg_k: int = 13) -> DataFrame:
     """Approximate number of distinct goods code texts per partner.
 
-    ``rsd`` is the relative standard deviation of the HyperLogLog++ estimate;
-    0.02 keeps almost every estimate within 10% of the exact count, and small
-    counts are exact.
+    The sketch has ``2 ** lg_k`` buckets, which keeps almost every estimate within
+    a few percent of the exact count. Small groups are kept as lists of hashes, so
+    their counts err only if two codes share a 26-bit hash.
     """
     goods = clean.where((F.col("product_type") == "Goods") & F.col("code").isNotNull())
     return goods.groupBy("country_code").agg(
-        F.approx_count_distinct("code", rsd).alias("n_codes")
+        F.hll_sketch_estimate(F.hll_sketch_agg("code", lg_k)).alias("n_codes")
     )
 
 

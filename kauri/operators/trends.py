@@ -290,13 +290,12 @@ def partner_quarter_gaps(clean: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    spans = observed.groupBy("country_code").agg(
-        F.min("_q").alias("_first"), F.max("_q").alias("_last")
+    following = F.lead("_q").over(Window.partitionBy("country_code").orderBy("_q"))
+    missing = (
+        observed.withColumn("_next", following)
+        .where(F.col("_next") > F.col("_q") + 1)
+        .select("country_code", F.explode(F.sequence(F.col("_q") + 1, F.col("_next") - 1)).alias("_q"))
     )
-    every = spans.select(
-        "country_code", F.explode(F.sequence("_first", "_last")).alias("_q")
-    )
-    missing = every.join(observed, ["country_code", "_q"], "left_anti")
     return missing.select(
         "country_code",
         F.floor((F.col("_q") - 1) / 4).cast("int").alias("year"),

@@ -88,12 +88,15 @@ def ingest(
     return counts
 
 
-def staged_trade(spark: SparkSession, conn: jdbc.Connection, num_partitions: int = 8) -> DataFrame:
+def staged_trade(spark: SparkSession, conn: jdbc.Connection, num_partitions: int | None = None) -> DataFrame:
     """The staged cleaned trade records, read back in parallel ranges of the period.
 
     The ranges split the table's own period span, which the database reports;
-    rows with no period are read with the first range.
+    rows with no period are read with the first range. Their number is the session's
+    ``spark.kauri.jdbc.ranges`` unless given.
     """
+    if num_partitions is None:
+        num_partitions = int(spark.conf.get(jdbc.RANGES_SETTING, str(jdbc.DEFAULT_RANGES)))
     lower, upper = jdbc.column_bounds(spark, conn, "cleaned_data", "time_ref")
     if lower is None:
         return jdbc.read_table(spark, conn, "cleaned_data", schema=schemas.CLEAN_TRADE)
@@ -144,9 +147,14 @@ def trend_task(spark: SparkSession, folder: str, display: bool = True) -> DataFr
     Shows the top two partners and a formatted copy; returns the published rows.
     """
     conn = jdbc.session_connection(spark)
-    rows = _trend(cleaning.clean_trade(read_tables(spark, folder).trade_records), display)
+    clean = cleaning.clean_trade(read_tables(spark, folder).trade_records)
+    rows = _trend(clean, False)
     jdbc.write_table(rows, conn, "task1")
-    return jdbc.read_table(spark, conn, "task1", schema=rows.schema)
+    published_rows = jdbc.read_table(spark, conn, "task1", schema=rows.schema)
+    if display:
+        partners.top_partners(clean, 2).show()
+        trends.format_measures(published_rows).show()
+    return published_rows
 
 
 def deviation_task(spark: SparkSession, folder: str, display: bool = True) -> DataFrame:
@@ -156,9 +164,12 @@ def deviation_task(spark: SparkSession, folder: str, display: bool = True) -> Da
     """
     conn = jdbc.session_connection(spark)
     t = read_tables(spark, folder)
-    rows = _deviation(cleaning.clean_trade(t.trade_records), t.goods_classes, display)
+    rows = _deviation(cleaning.clean_trade(t.trade_records), t.goods_classes, False)
     jdbc.write_table(rows, conn, "task2")
-    return jdbc.read_table(spark, conn, "task2", schema=rows.schema)
+    published_rows = jdbc.read_table(spark, conn, "task2", schema=rows.schema)
+    if display:
+        ex.export_deviation_report(published_rows).show()
+    return published_rows
 
 
 def refresh(
@@ -223,14 +234,14 @@ def jdbc_stage_reload(spark: SparkSession, folder: str) -> DataFrame:
     conn = jdbc.session_connection(spark)
     for name, df in cleaned_tables(spark, folder).items():
         jdbc.write_table(df, conn, name)
-    return jdbc.read_table(spark, conn, "cleaned_data", schema=schemas.CLEAN_TRADE)
+    return staged_trade(spark, conn)
 
 
 def jdbc_partitioned_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the cleaned trade records, then read them back in eight parallel period ranges."""
+    """Stage the cleaned trade records, then read them back in parallel period ranges."""
     conn = jdbc.session_connection(spark)
     jdbc.write_table(cleaning.clean_trade(read_tables(spark, folder).trade_records), conn, "cleaned_data")
-    return staged_trade(spark, conn, num_partitions=8)
+    return staged_trade(spark, conn)
 
 
 def jdbc_publish_results(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,18 +16,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Session settings that name the database, so that credentials stay out of code.
-URL_SETTING = "kauri.jdbc.url"
-USER_SETTING = "kauri.jdbc.user"
-PASSWORD_SETTING = "kauri.jdbc.password"
-DRIVER_SETTING = "kauri.jdbc.driver"
+URL_SETTING = "spark.kauri.jdbc.url"
+USER_SETTING = "spark.kauri.jdbc.user"
+PASSWORD_SETTING = "spark.kauri.jdbc.password"
+DRIVER_SETTING = "spark.kauri.jdbc.driver"
+
+# Parallel ranges of a large read, and connections that write at the same time.
+RANGES_SETTING = "spark.kauri.jdbc.ranges"
+WRITERS_SETTING = "spark.kauri.jdbc.writers"
+DEFAULT_RANGES = 8
+DEFAULT_WRITERS = 16
+
+# Rows fetched per round trip; some drivers would load a whole range at once otherwise.
+FETCH_SIZE = 10_000
 
 # Used when the session names no database: an embedded, in-memory Derby
 # database inside the driver JVM. It opens no port and only this process sees
 # it, so it suits local runs and tests; clusters name a real database.
 EMBEDDED_URL = "jdbc:derby:memory:kauri;create=true"
 
-# Several databases cap decimal precision at 31 digits; wider decimals are
-# created with that precision and their own scale so no cents are lost.
+# Derby caps decimal precision at 31 digits; wider decimals are created there with that precision and their own scale so no cents are lost.
 MAX_DECIMAL_PRECISION = 31
 
 
@@ -41,6 +49,10 @@ class Connection:
     driver: str | None = None
     properties: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     def options(self) -> dict[str, str]:
         opts = {"url": self.url, **self.properties}
         if self.user is not None:
@@ -52,12 +64,22 @@ class Connection:
         return opts
 
 
+def is_local(master: str) -> bool:
+    """True if all tasks run inside the driver's own process."""
+    return master == "local" or master.startswith("local[")
+
+
 def session_connection(spark: SparkSession) -> Connection:
-    """The connection named by the session's ``kauri.jdbc.*`` settings.
+    """The connection named by the session's ``spark.kauri.jdbc.*`` settings.
 
-    Without a configured URL this is the embedded in-memory database.
+    Without a configured URL this is the embedded in-memory database, in local mode only: on a
+    cluster every executor would open an empty one of its own, so there a URL is required.
     """
-    url = spark.conf.get(URL_SETTING, None) or EMBEDDED_URL
+    url = spark.conf.get(URL_SETTING, None)
+    if not url:
+        if not is_local(spark.sparkContext.master):
+            raise RuntimeError(f"{URL_SETTING} is not set; name the database that all executors reach")
+        url = EMBEDDED_URL
     return Connection(
         url=url,
         user=spark.conf.get(USER_SETTING, None),
@@ -66,7 +88,9 @@ def session_connection(spark: SparkSession) -> Connection:
     )
 
 
-def _column_types(schema: T.StructType) -> str | None:
+def _column_types(schema: T.StructType, conn: Connection) -> str | None:
+    if not conn.is_derby:
+        return None
     wide = [
         f"{f.name} DECIMAL({MAX_DECIMAL_PRECISION},{f.dataType.scale})"
         for f in schema.fields
@@ -86,8 +110,8 @@ def write_table(
     """Write a DataFrame as a database table, replacing the table by default.
 
     Each partition is written over its own connection, in batches of
-    ``batch_size`` rows; ``max_connections`` caps the number of concurrent
-    writers so that a large table cannot overwhelm the database.
+    ``batch_size`` rows; ``max_connections`` (by default the session's ``spark.kauri.jdbc.writers``)
+    caps the number of concurrent writers so that a large table cannot overwhelm the database.
     """
     writer = (
         df.write.format("jdbc")
@@ -96,9 +120,10 @@ def write_table(
         .option("batchsize", batch_size)
         .mode(mode)
     )
-    if max_connections is not None:
-        writer = writer.option("numPartitions", max_connections)
-    types = _column_types(df.schema)
+    if max_connections is None:
+        max_connections = int(df.sparkSession.conf.get(WRITERS_SETTING, str(DEFAULT_WRITERS)))
+    writer = writer.option("numPartitions", max_connections)
+    types = _column_types(df.schema, conn)
     if types:
         writer = writer.option("createTableColumnTypes", types)
     writer.save()
@@ -117,14 +142,15 @@ def read_table(
     """Read a database table, optionally in ``num_partitions`` parallel ranges.
 
     With ``schema`` the columns are cast back to their declared types and
-    order. Filters are evaluated by Spark rather than pushed into the
-    database, because some databases cannot compare their long-text columns.
+    order. Filters are pushed into the database, except into Derby, which cannot
+    compare its long-text columns.
     """
     reader = (
         spark.read.format("jdbc")
         .options(**conn.options())
         .option("dbtable", table)
-        .option("pushDownPredicate", False)
+        .option("pushDownPredicate", not conn.is_derby)
+        .option("fetchsize", FETCH_SIZE)
     )
     if split_column is not None:
         reader = (
@@ -141,10 +167,12 @@ def read_table(
 
 def column_bounds(spark: SparkSession, conn: Connection, table: str, column: str):
     """The smallest and largest non-null value of ``column``, computed by the database."""
+    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(conn.url)
+    name = dialect.quoteIdentifier(column)
     bounds = (
         spark.read.format("jdbc")
         .options(**conn.options())
-        .option("query", f'SELECT MIN("{column}") AS lo, MAX("{column}") AS hi FROM {table}')
+        .option("query", f"SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table}")
         .load()
         .first()
     )

@@ -123,7 +123,7 @@ def with_lateness(raw: DataFrame, lateness_days: int) -> DataFrame:
     dated = clean_trade(raw).where(F.col("time_ref").isNotNull())
     year = F.year("time_ref")
     quarter = F.quarter("time_ref")
-    deadline = quarter_end_utc(year, quarter) + F.make_interval(days=F.lit(lateness_days))
+    deadline = quarter_end_utc(year, quarter) + F.make_interval(hours=F.lit(24 * lateness_days))
     return dated.withColumns(
         {"year": year, "quarter": quarter, "on_time": F.col("received_at") <= deadline}
     )
