@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from kauri import schemas
 from kauri.operators import cleaning, exports as ex, partners, trends
 from kauri.plans.common import CLEANED_TRADE_SQL
+from kauri.plans.csv_ingest import read_tables_csv
 from kauri.plans.exports import DEVIATION_TASK_SQL
 from kauri.plans.trends import TREND_TASK_SQL
 from kauri.session import new_run_dir, shared_dir
 from kauri.sources import jdbc, published
 from kauri.sources.parquet import data_files, read_archive
-from kauri.sources.tables import read_tables
+from kauri.sources.tables import Tables, read_tables
 
 CLEANED_TABLES = ("cleaned_data", "cleaned_goods", "cleaned_countries", "cleaned_services")
 DIMENSIONS = ("cleaned_goods", "cleaned_countries", "cleaned_services")
@@ -43,9 +44,9 @@ def published_root(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/kauri/published"
 
 
-def cleaned_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The four cleaned tables, by their staged names."""
-    t = read_tables(spark, folder)
+def cleaned_tables(spark: SparkSession, source: str | Tables) -> dict[str, DataFrame]:
+    """The four cleaned tables, by their staged names, from a table folder or from tables read otherwise."""
+    t = source if isinstance(source, Tables) else read_tables(spark, source)
     return {
         "cleaned_data": cleaning.clean_trade(t.trade_records),
         "cleaned_goods": cleaning.clean_goods(t.goods_classes),
@@ -56,7 +57,7 @@ def cleaned_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def ingest(
     spark: SparkSession,
-    folder: str,
+    source: str | Tables,
     root: str,
     conn: jdbc.Connection | None,
     partition_by: Sequence[str] = (),
@@ -71,7 +72,7 @@ def ingest(
     counts = published.publish(
         spark,
         root,
-        cleaned_tables(spark, folder),
+        cleaned_tables(spark, source),
         single_file=DIMENSIONS,
         partition_by={"cleaned_data": partition_by},
     )
@@ -174,7 +175,7 @@ def deviation_task(spark: SparkSession, folder: str, display: bool = True) -> Da
 
 def refresh(
     spark: SparkSession,
-    folder: str,
+    source: str | Tables,
     root: str,
     conn: jdbc.Connection,
     display: bool = False,
@@ -189,7 +190,7 @@ def refresh(
     and are also published as Parquet versions. Returns the row count of every
     output.
     """
-    counts = ingest(spark, folder, root, conn)
+    counts = ingest(spark, source, root, conn)
     if analysis_source == "archive":
         clean = published.read_published(spark, root, "cleaned_data", schemas.CLEAN_TRADE)
         goods = _raw_goods(published.read_published(spark, root, "cleaned_goods", schemas.CLEAN_GOODS))
@@ -219,6 +220,16 @@ def scheduled_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _counts(spark, counts)
 
 
+def refresh_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Run one full refresh from CSV files, ``{folder}/{table}.csv`` for each input table.
+
+    Lines that do not fit are published beside the other tables, as ``bad_`` and the table's name.
+    """
+    root = published_root(spark)
+    counts = refresh(spark, read_tables_csv(spark, folder, root), root, jdbc.session_connection(spark))
+    return _counts(spark, counts)
+
+
 REFRESH_COUNTS_SQL = f"""
 SELECT 'cleaned_data' AS table_name, count(*) AS n_rows FROM ({CLEANED_TRADE_SQL}) AS c
 UNION ALL SELECT 'cleaned_goods', count(*) FROM goods_classes

@@ -10,7 +10,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from kauri.operators import cleaning, exports, partners, trends
+from kauri.operators import classes, cleaning, exports, partners, summaries, trends
 from kauri.schemas import GOODS_CLASSES, RAW_TRADE
 
 AT = dt.datetime(2021, 6, 1, 12, 0, 0)
@@ -217,3 +217,95 @@ def test_product_code_test_holds_for_long_numbers(spark):
     df = spark.createDataFrame([(c,) for c in codes], "code STRING")
     got = [r.ok for r in df.select(is_product_code(F.col("code")).alias("ok")).collect()]
     assert got == [True, True, True, False, False, False, False, False, False, False, True, False, False]
+
+
+def test_trade_balance(clean):
+    got = _rows(partners.trade_balance(clean), "country_code", "year", "quarter", "exports", "imports", "balance")
+    assert got == [
+        ("AU", 2020, 1, 0, 40, -40), ("AU", 2020, 2, 30, 20, 10), ("AU", 2020, 3, 140, 0, 140), ("AU", 2021, 1, 210, 0, 210),
+        ("CN", 2020, 1, 150, 0, 150), ("CN", 2020, 2, 150, 0, 150), ("CN", 2020, 3, 90, 0, 90), ("CN", 2020, 4, 90, 0, 90),
+        ("CN", 2021, 1, 120, 0, 120), ("NA", 2020, 1, 0, 0, 0), ("US", 2020, 2, 25, 0, 25),
+    ]
+
+
+def test_partner_share_of_trade(clean):
+    got = _rows(partners.partner_share_of_trade(clean), "year", "country_code", "total_value", "share")
+    assert got == [
+        (2020, "AU", 230, 230 / 735), (2020, "CN", 480, 480 / 735), (2020, "US", 25, 25 / 735),
+        (2021, "AU", 210, 210 / 330), (2021, "CN", 120, 120 / 330),
+    ]
+
+
+def test_top_partners_per_year(clean):
+    got = _rows(partners.top_partners_per_year(clean), "year", "rank", "country_code", "total_value")
+    assert got == [(2020, 1, "CN", 480), (2020, 2, "AU", 230), (2021, 1, "AU", 210), (2021, 2, "CN", 120)]
+
+
+def test_year_over_year_change(clean):
+    got = _rows(
+        trends.year_over_year_change(clean),
+        "country_code", "account", "year", "total_value", "prev_value", "difference", "pct_change", "trend",
+    )
+    assert got == [
+        ("AU", "Exports", 2020, 170, None, None, None, None), ("AU", "Exports", 2021, 210, 170, 40, 23.53, "Increase"),
+        ("AU", "Imports", 2020, 60, None, None, None, None),
+        ("CN", "Exports", 2020, 480, None, None, None, None), ("CN", "Exports", 2021, 120, 480, -360, -75.0, "Decrease"),
+        ("NA", "Exports", 2020, None, None, None, None, None), ("US", "Exports", 2020, 25, None, None, None, None),
+    ]
+
+
+def test_calendar_quarter_trend_keeps_quarters_after_a_gap(clean):
+    got = _rows(trends.calendar_quarter_trend(clean), "country_code", "year", "quarter", "total_value", "prev_value", "difference", "trend")
+    assert got == [
+        ("AU", 2020, 1, 40, None, None, None), ("AU", 2020, 2, 50, 40, 10, "Increase"), ("AU", 2020, 3, 140, 50, 90, "Increase"),
+        ("AU", 2021, 1, 210, None, None, None), ("CN", 2020, 1, 150, None, None, None), ("CN", 2020, 2, 150, 150, 0, "Decrease"),
+        ("CN", 2020, 3, 90, 150, -60, "Decrease"), ("CN", 2020, 4, 90, 90, 0, "Decrease"), ("CN", 2021, 1, 120, 90, 30, "Increase"),
+        ("NA", 2020, 1, None, None, None, None), ("US", 2020, 2, 25, None, None, None),
+    ]
+
+
+def test_quarter_gaps_and_slopes(clean):
+    assert _rows(trends.partner_quarter_gaps(clean), "country_code", "year", "quarter") == [("AU", 2020, 4)]
+    slopes = {r.country_code: (r.n_quarters, r.mean_value, r.slope) for r in trends.partner_trend_slope(clean).collect()}
+    assert slopes["CN"] == (5, 120.0, pytest.approx(-12.0)) and slopes["AU"] == (4, 110.0, pytest.approx(400 / 8.75))
+    assert slopes["US"] == (1, 25.0, None) and "NA" not in slopes
+
+
+def test_category_reports(clean, goods):
+    exported = cleaning.goods_exports(clean)
+    assert _rows(classes.goods_category_exports(exported, goods), "year", "goods_category", "total_value", "n_rows") == [
+        (2020, "Beverages", 170, 3), (2020, "Dairy", 250, 2), (2020, "Metals", 25, 1), (2020, "Wood", 230, 3),
+        (2021, "Beverages", 10, 1), (2021, "Dairy", 60, 1), (2021, "Wood", 60, 1),
+    ]
+    assert _rows(summaries.partner_category_mix(exported, goods), "country_code", "year", "goods_category", "total_value", "share") == [
+        ("AU", 2020, "Beverages", 170, 1.0), ("AU", 2021, "Beverages", 10, 1.0), ("CN", 2020, "Dairy", 250, 250 / 480),
+        ("CN", 2020, "Wood", 230, 230 / 480), ("CN", 2021, "Dairy", 60, 0.5), ("CN", 2021, "Wood", 60, 0.5), ("US", 2020, "Metals", 25, 1.0),
+    ]
+
+
+def test_delivered_subtotals_meet_the_partners_rows(raw):
+    got = {r.subtotal_label: (r.account, r.code, r.subtotal_value, r.partner_value, r.difference) for r in summaries.reconcile_subtotals(raw).collect()}
+    assert len(got) == 5 and got["TOT"] == ("Exports", "00", 999, 0, 999)
+
+
+def test_summary_levels_add_up(clean):
+    rows = summaries.trade_summary(clean).collect()
+    top = {r.year: (r.total_value, r.n_rows, r.n_partners) for r in rows if r.all_accounts and r.all_product_types and r.all_partners}
+    assert top == {2020: (735, 12, 4), 2021: (330, 4, 2)}
+    levels = {}
+    for r in rows:
+        key = (r.year, r.all_accounts, r.all_product_types, r.all_partners)
+        levels[key] = levels.get(key, 0) + r.n_rows
+    assert len(levels) == 16 and all(n == top[key[0]][1] for key, n in levels.items())
+
+
+def test_late_rows_can_overturn_a_first_trend(spark):
+    day = lambda *ymd: dt.datetime(*ymd, tzinfo=dt.timezone.utc)
+    rows = [  # made up: the first quarter grows after the second was reported
+        (dt.date(2021, 3, 30), "XA", D("10"), day(2021, 5, 1)), (dt.date(2021, 6, 30), "XA", D("20"), day(2021, 8, 1)),
+        (dt.date(2021, 3, 30), "XA", D("50"), day(2022, 1, 1)),
+    ]
+    df = spark.createDataFrame(rows, "time_ref date, country_code string, value decimal(18,2), received_at timestamp")
+    assert [tuple(r) for r in summaries.trend_revisions(df).orderBy("quarter").collect()] == [
+        ("XA", 2021, 1, None, None, None, None, None), ("XA", 2021, 2, 10, "Increase", -40, "Decrease", True),
+    ]
