@@ -28,6 +28,10 @@ DIGEST = 1 << 32
 #: Cells per digest in the first sketch, cells that each table has besides, and steps of taking digests out.
 CELLS, SPARE, STEPS = 2.0, 3, 9
 
+#: Digests whose cells one task takes out. Cells need some hundred times the room of the digests they are made
+#: from, so partitions sized by the digests' bytes would not fit in memory.
+TASK_DIGESTS = 1 << 18
+
 
 def paragraph_digests(text: Column) -> Column:
     """The digests of a text's paragraphs as an array of ints, repeats included; empty for null and blank texts."""
@@ -88,9 +92,11 @@ def differences(pairs: DataFrame, attempt: int = 0) -> DataFrame:
     paragraphs that only the first version has, below 0 for those of the second. A pair whose sketch could not be
     emptied has a row with a null digest.
     """
+    digests_in_all = pairs.agg(F.sum(F.size("before") + F.size("after"))).first()[0] or 0
+    tasks = (digests_in_all << attempt) // TASK_DIGESTS + 1
     width = F.ceil((F.size("before") + F.size("after")) * CELLS * 2**attempt / 3).cast("int") + SPARE
     digests = (
-        pairs.repartition("pair").select("pair", width.alias("width"), F.size("before").alias("first"), F.posexplode(F.concat("before", "after")).alias("at", "digest"))
+        pairs.repartition(tasks, "pair").select("pair", width.alias("width"), F.size("before").alias("first"), F.posexplode(F.concat("before", "after")).alias("at", "digest"))
         .select("pair", "width", (F.col("digest").cast("long") + DIGEST // 2).alias("digest"), F.when(F.col("at") < F.col("first"), 1).otherwise(-1).cast("long").alias("sign"))
     )
     entries = F.array(*[_entry(_cell(F.col("digest"), table, attempt), F.col("sign"), F.col("digest") * F.col("sign"), _check(F.col("digest")) * F.col("sign")) for table in range(3)])
@@ -104,7 +110,7 @@ def likeness(pairs: DataFrame) -> DataFrame:
     It is the share of both versions' paragraphs that the sketches cancel; 1 if both are empty. Pairs
     whose sketch stays stuck are tried again with twice the cells until none is left.
     """
-    left, results, attempt = pairs.select("pair", "before", "after"), [], 0
+    left, results, attempt = stored(pairs.select("pair", "before", "after"), "version-pairs"), [], 0
     while True:
         changed = differences(left, attempt).groupBy("pair").agg(F.sum(F.abs("copies")).alias("changed"), F.max(F.col("digest").isNull()).alias("stuck"))
         total = F.size("before") + F.size("after")
