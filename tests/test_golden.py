@@ -10,8 +10,8 @@ from decimal import Decimal as D
 
 import pytest
 
-from kauri.operators import classes, cleaning, exports, partners, summaries, trends
-from kauri.schemas import GOODS_CLASSES, RAW_TRADE
+from kauri.operators import classes, cleaning, exports, partners, quality, summaries, trends
+from kauri.schemas import COUNTRY_CLASSES, GOODS_CLASSES, RAW_TRADE, SERVICE_CLASSES
 
 AT = dt.datetime(2021, 6, 1, 12, 0, 0)
 
@@ -309,3 +309,62 @@ def test_late_rows_can_overturn_a_first_trend(spark):
     assert [tuple(r) for r in summaries.trend_revisions(df).orderBy("quarter").collect()] == [
         ("XA", 2021, 1, None, None, None, None, None), ("XA", 2021, 2, 10, "Increase", -40, "Decrease", True),
     ]
+
+
+@pytest.fixture(scope="module")
+def countries(spark):
+    return spark.createDataFrame([("CN", "China"), ("AU", "Australia")], COUNTRY_CLASSES)
+
+
+@pytest.fixture(scope="module")
+def services(spark):
+    return spark.createDataFrame([("A", "Services"), ("A12", "Transport"), ("A1204", "Air freight")], SERVICE_CLASSES)
+
+
+def test_every_record_is_labelled_once(clean, goods, countries, services):
+    rows = classes.labeled_trade(clean, goods, countries, services).collect()
+    assert len(rows) == 16
+    labels = {(r.country_code, r.country_label, r.goods_category, r.service_label) for r in rows}
+    assert labels == {
+        ("CN", "China", "Dairy", None),
+        ("CN", "China", "Wood", None),
+        ("AU", "Australia", "Vehicles", None),
+        ("AU", "Australia", "Beverages", None),
+        ("AU", "Australia", None, None),
+        ("AU", "Australia", None, "Air freight"),
+        ("NA", None, "Dairy", None),
+        ("US", None, "Metals", None),
+    }
+
+
+def test_unclassified_codes_carry_their_rows_and_value(clean, goods, countries, services):
+    few_goods, few_services = goods.where("Level_1 <> 22"), services.where("code <> 'A1204'")
+    rows = classes.unclassified_trade(clean, few_goods, countries, few_services).collect()
+    assert {tuple(r) for r in rows} == {
+        ("unknown_country", "NA", 1, None),
+        ("unknown_country", "US", 1, D("25.00")),
+        ("unknown_goods", "22", 4, D("180.00")),
+        ("unknown_service", "A1204", 1, D("20.00")),
+    }
+
+
+def test_services_stand_below_their_longest_prefix(clean, services):
+    rows = classes.services_by_class(clean, services).collect()
+    assert [tuple(r) for r in rows] == [("A1204", 2020, "Imports", "Air freight", 3, "A12", D("20.00"), 1)]
+
+
+def test_one_value_far_from_its_codes_mean_is_an_outlier(spark):
+    """Fifteen values of 10 and one of 26: mean 11, squared deviations 15 + 225 over 15, so 4 from the mean is one deviation."""
+    values = [("4403", 10)] * 15 + [("4403", 26), ("2204", 1), ("2204", 1000), ("401", 5), ("401", 5), ("7601", 9)]
+    raw = spark.createDataFrame([(202003, "Exports", code, "CN", "Goods", D(v), AT) for code, v in values], RAW_TRADE)
+    found = exports.export_value_outliers(cleaning.goods_exports(cleaning.clean_trade(raw))).collect()
+    assert [(r.value, r.mean_value, r.stddev_value, r.z_score) for r in found] == [(D("26.00"), 11.0, pytest.approx(4.0), pytest.approx(3.75))]
+
+
+def test_records_are_kept_or_set_aside_with_every_reason(spark, raw):
+    broken = spark.createDataFrame([(202013, "Re-exports", None, None, "Other", None, AT)], RAW_TRADE)
+    valid, rejected = quality.split_valid(raw.unionByName(broken))
+    assert valid.count() == 15
+    reasons = sorted(tuple(r.reasons) for r in rejected.collect())
+    everything = ("no_partner", "bad_period", "no_value", "bad_flow", "bad_product", "no_code")
+    assert reasons == sorted([("subtotal",)] * 5 + [("no_partner",), ("no_value",), everything])
