@@ -10,15 +10,14 @@ class name gives away. What is left is the article.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
-from urllib.parse import urlsplit
 
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kauri.llm.storage import stored
@@ -29,6 +28,7 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[0-9A-Fa-f:.]+\]|[^/?#:\[\]]*)"
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 
 #: Elements without content, those that run on inside a line of text, and those that end a paragraph or item before them.
@@ -120,17 +120,14 @@ def page_blocks(html: str) -> tuple[list[tuple[tuple[int, ...], str, bool]], dic
     return blocks, layout
 
 
-def host_of(url: str | None) -> str:
+def host_of(url: Column) -> Column:
     """The host of an address in lower case; empty if there is none."""
-    try:
-        return urlsplit(url or "").hostname or ""
-    except ValueError:
-        return ""
+    return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), HOST, 1))
 
 
 def _page_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """On how many pages of a host each style node has each text and each layout."""
-    counts: Counter[tuple[str, int, bool, int]] = Counter()
+    """On how many pages of a host each style node has each text and each layout; a page counts as much as its ``weight``."""
+    counts: defaultdict[tuple[str, int, bool, int], float] = defaultdict(float)
 
     def rows() -> pa.RecordBatch:
         host, node, is_text, feature = zip(*counts, strict=True)
@@ -139,14 +136,12 @@ def _page_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return out
 
     for batch in batches:
-        for url, html in zip(batch["url"].to_pylist(), batch["html"].to_pylist(), strict=True):
-            host = host_of(url)
-            if not host or not html:
-                continue
+        for host, html, weight in zip(*(batch[name].to_pylist() for name in ("host", "html", "weight")), strict=True):
             blocks, layout = page_blocks(html)
             seen = {(host, node, True, xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) >> 1) for nodes, text, _ in blocks for node in nodes}
             seen |= {(host, node, False, xxhash.xxh64_intdigest(" ".join(parts).encode("utf-8", "replace")) >> 1) for node, parts in layout.items()}
-            counts.update(seen)
+            for key in seen:
+                counts[key] += weight
             if len(counts) >= AT_ONCE:
                 yield rows()
     if counts:
@@ -156,13 +151,17 @@ def _page_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def noise_nodes(pages: DataFrame) -> DataFrame:
     """The style nodes of low importance of each host: ``host``, ``nodes``.
 
-    A text found on d of a host's m pages has entropy log d / log m, and a node's content importance is
+    Pages of a host with the same HTML count as one, or else an article stored many times would look like a
+    menu: each of c copies weighs 1 / c. A text found on d of a host's m pages has entropy log d / log m, and a node's content importance is
     1 less the mean over its different texts. Its presentation importance is the entropy of its
     layouts over the pages. A node counts as noise if both are low. Nodes on less than
     ``LEAST_SHARE`` of the pages are left alone, which also bounds how many a host can have.
     """
-    features = pages.select("url", "html").mapInArrow(_page_features, "host string, node long, is_text boolean, feature long, pages long")
-    features = stored(features.groupBy("host", "node", "is_text", "feature").agg(F.sum("pages").alias("pages")), "style-features")
+    sites = pages.select(host_of(F.col("url")).alias("host"), "html").filter("host <> '' and html <> ''").withColumn("page", F.xxhash64("html"))
+    copies = stored(sites.groupBy("host", "page").count().filter("count > 1"), "page-copies")
+    weighed = sites.join(copies, ["host", "page"], "left").select("host", "html", (1 / F.coalesce("count", F.lit(1))).alias("weight"))
+    features = weighed.mapInArrow(_page_features, "host string, node long, is_text boolean, feature long, pages double")
+    features = stored(features.groupBy("host", "node", "is_text", "feature").agg(F.round(F.sum("pages")).cast("long").alias("pages")), "style-features")
     m = F.max("host_pages")
     nodes = features.groupBy("host", "node").agg(
         F.avg(F.when(F.col("is_text"), F.log("pages"))).alias("spread"),
@@ -187,8 +186,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     and names alone. Repeated rows are extracted one by one.
     """
     noise = stored(noise_nodes(pages), "style-noise")
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    known = pages.select("page_id", "url", "html", host.alias("page_host")).join(noise, F.col("page_host") == noise["host"], "left")
+    known = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("page_host")).join(noise, F.col("page_host") == noise["host"], "left")
 
     @F.pandas_udf("string")
     def article(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:

@@ -41,6 +41,14 @@ def test_style_tree_finds_unnamed_noise(spark):
     assert (got[100], got[101], got[102]) == ("", "plain <text>", "Only this")
 
 
+def test_copied_pages_keep_their_article(spark):
+    page = "<html><body><div class='lead'>Buy our hat now</div><h1>Title {}</h1><p>Story {}</p></body></html>"
+    rows = [(i, f"http://copies.example/{i}", page.format(i % 10, i % 10)) for i in range(50)]
+    rows += [(100 + i, f"http://alone.example/{i}", "<html><p>One story</p></html>") for i in range(8)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i % 10}\n\nStory {i % 10}" for i in range(50)} | {100 + i: "One story" for i in range(8)}
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"), (1, 3, "ann", None), (2, None, None, "?"), (None, 0, "eve", "x")]
     got = {(r.conv_id, r.perspective): r for r in rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
