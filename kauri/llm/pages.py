@@ -45,8 +45,11 @@ NOISE_NAMES = frozenset(
     "replies search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 
-#: A node is judged from this many pages on, if it stands on this share of its host's pages; below this importance it goes.
-LEAST_PAGES, LEAST_SHARE, LEAST_IMPORTANCE = 8, 0.01, 0.6
+#: A node is judged from this many pages on; below this importance it goes.
+LEAST_PAGES, LEAST_IMPORTANCE = 8, 0.6
+
+#: What the counts of a style node are about: its layouts, its texts, or the frames of the pages that hold it.
+LAYOUT, TEXT, FRAME = 0, 1, 2
 
 #: Node counts that one task adds up before it passes them on.
 AT_ONCE = 200_000
@@ -120,26 +123,34 @@ def page_blocks(html: str) -> tuple[list[tuple[tuple[int, ...], str, bool]], dic
     return blocks, layout
 
 
+def page_frame(blocks: list[tuple[tuple[int, ...], str, bool]]) -> tuple[int, set[int]]:
+    """The style nodes above a page's blocks that are not noise by name, and a hash of them that pages built alike share."""
+    nodes = {node for above, _, marked in blocks if not marked for node in above}
+    return xxhash.xxh64_intdigest(" ".join(map(str, sorted(nodes)))) >> 1, nodes
+
+
 def host_of(url: Column) -> Column:
     """The host of an address in lower case; empty if there is none."""
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), HOST, 1))
 
 
 def _page_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """On how many pages of a host each style node has each text and each layout; a page counts as much as its ``weight``."""
-    counts: defaultdict[tuple[str, int, bool, int], float] = defaultdict(float)
+    """On how many pages of a host each style node has each text, layout and frame; a page counts as much as its ``weight``."""
+    counts: defaultdict[tuple[str, int, int, int], float] = defaultdict(float)
 
     def rows() -> pa.RecordBatch:
-        host, node, is_text, feature = zip(*counts, strict=True)
-        out = pa.RecordBatch.from_pydict({"host": pa.array(host, pa.string()), "node": node, "is_text": is_text, "feature": feature, "pages": list(counts.values())})
+        host, node, kind, feature = zip(*counts, strict=True)
+        out = pa.RecordBatch.from_pydict({"host": pa.array(host, pa.string()), "node": node, "kind": pa.array(kind, pa.int32()), "feature": feature, "pages": list(counts.values())})
         counts.clear()
         return out
 
     for batch in batches:
         for host, html, weight in zip(*(batch[name].to_pylist() for name in ("host", "html", "weight")), strict=True):
             blocks, layout = page_blocks(html)
-            seen = {(host, node, True, xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) >> 1) for nodes, text, _ in blocks for node in nodes}
-            seen |= {(host, node, False, xxhash.xxh64_intdigest(" ".join(parts).encode("utf-8", "replace")) >> 1) for node, parts in layout.items()}
+            seen = {(host, node, TEXT, xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) >> 1) for nodes, text, _ in blocks for node in nodes}
+            seen |= {(host, node, LAYOUT, xxhash.xxh64_intdigest(" ".join(parts).encode("utf-8", "replace")) >> 1) for node, parts in layout.items()}
+            frame, framed = page_frame(blocks)
+            seen |= {(host, node, FRAME, frame) for node in framed}
             for key in seen:
                 counts[key] += weight
             if len(counts) >= AT_ONCE:
@@ -149,33 +160,34 @@ def _page_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def noise_nodes(pages: DataFrame) -> DataFrame:
-    """The style nodes of low importance of each host: ``host``, ``nodes``.
+    """The style nodes of low importance in each page frame of a host: ``host``, ``frame``, ``nodes``.
 
     Pages of a host with the same HTML count as one, or else an article stored many times would look like a
     menu: each of c copies weighs 1 / c. A text found on d of a host's m pages has entropy log d / log m, and a node's content importance is
     1 less the mean over its different texts. Its presentation importance is the entropy of its
-    layouts over the pages. A node counts as noise if both are low. Nodes on less than
-    ``LEAST_SHARE`` of the pages are left alone, which also bounds how many a host can have.
+    layouts over the pages. A node counts as noise if both are low. Each list holds only nodes of its
+    frame, so it is never longer than a page, however many nodes the host has.
     """
     sites = pages.select(host_of(F.col("url")).alias("host"), "html").filter("host <> '' and html <> ''").withColumn("page", F.xxhash64("html"))
     copies = stored(sites.groupBy("host", "page").count().filter("count > 1"), "page-copies")
     weighed = sites.join(copies, ["host", "page"], "left").select("host", "html", (1 / F.coalesce("count", F.lit(1))).alias("weight"))
-    features = weighed.mapInArrow(_page_features, "host string, node long, is_text boolean, feature long, pages double")
-    features = stored(features.groupBy("host", "node", "is_text", "feature").agg(F.round(F.sum("pages")).cast("long").alias("pages")), "style-features")
-    m = F.max("host_pages")
-    nodes = features.groupBy("host", "node").agg(
-        F.avg(F.when(F.col("is_text"), F.log("pages"))).alias("spread"),
-        F.sum(F.when(~F.col("is_text"), F.col("pages"))).alias("laid_out"),
-        F.sum(F.when(~F.col("is_text"), F.col("pages") * F.log("pages"))).alias("weighted"),
-        F.max("pages").alias("most"),
-        F.sum(F.when(F.col("is_text"), F.col("pages"))).alias("texts"),
+    features = weighed.mapInArrow(_page_features, "host string, node long, kind int, feature long, pages double")
+    features = stored(features.groupBy("host", "node", "kind", "feature").agg(F.round(F.sum("pages")).cast("long").alias("pages")), "style-features")
+    is_text, is_layout = F.col("kind") == TEXT, F.col("kind") == LAYOUT
+    nodes = features.filter(is_text | is_layout).groupBy("host", "node").agg(
+        F.avg(F.when(is_text, F.log("pages"))).alias("spread"),
+        F.sum(F.when(is_layout, F.col("pages"))).alias("laid_out"),
+        F.sum(F.when(is_layout, F.col("pages") * F.log("pages"))).alias("weighted"),
+        F.sum(F.when(is_text, F.col("pages"))).alias("texts"),
     )
-    hosts = features.filter("node = 0 and not is_text").groupBy("host").agg(F.sum("pages").alias("host_pages"))
+    hosts = features.filter((F.col("node") == 0) & is_layout).groupBy("host").agg(F.sum("pages").alias("host_pages"))
     content = 1 - F.col("spread") / F.log("host_pages")
     presentation = F.coalesce((F.log("laid_out") - F.col("weighted") / F.col("laid_out")) / F.log("host_pages"), F.lit(0.0))
-    common = (F.col("host_pages") >= LEAST_PAGES) & (F.coalesce("laid_out", "texts") >= F.greatest(F.lit(LEAST_PAGES), F.col("host_pages") * LEAST_SHARE))
+    common = (F.col("host_pages") >= LEAST_PAGES) & (F.coalesce("laid_out", "texts") >= LEAST_PAGES)
     low = nodes.join(hosts, "host").filter(common & F.col("spread").isNotNull()).filter(F.greatest(content, presentation) < LEAST_IMPORTANCE)
-    return low.groupBy("host").agg(F.collect_list("node").alias("nodes"))
+    low = stored(low.select("host", "node"), "style-low")
+    frames = features.filter(F.col("kind") == FRAME).select("host", "node", F.col("feature").alias("frame"))
+    return frames.join(low, ["host", "node"]).groupBy("host", "frame").agg(F.collect_list("node").alias("nodes"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -186,15 +198,17 @@ def extract_text(pages: DataFrame) -> DataFrame:
     and names alone. Repeated rows are extracted one by one.
     """
     noise = stored(noise_nodes(pages), "style-noise")
-    known = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("page_host")).join(noise, F.col("page_host") == noise["host"], "left")
-
-    @F.pandas_udf("string")
-    def article(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for html, nodes in batches:
-            out = []
-            for page, low in zip(html, nodes, strict=True):
-                cut = frozenset(() if low is None else low)
-                out.append("\n\n".join(text for above, text, marked in page_blocks(page or "")[0] if not marked and cut.isdisjoint(above)))
-            yield pd.Series(out, dtype=object)
-
-    return known.select("page_id", "url", article("html", "nodes").alias("text"))
+
+    @F.pandas_udf("frame long, blocks array<struct<above: array<long>, text: string>>")
+    def parsed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for html in batches:
+            frames, kept = [], []
+            for page in html:
+                blocks = page_blocks(page or "")[0]
+                frames.append(page_frame(blocks)[0])
+                kept.append([{"above": above, "text": text} for above, text, marked in blocks if not marked])
+            yield pd.DataFrame({"frame": frames, "blocks": kept})
+
+    known = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), parsed("html").alias("page")).select("page_id", "url", "host", "page.frame", "page.blocks")
+    article = F.filter("blocks", lambda block: F.col("nodes").isNull() | ~F.arrays_overlap(block["above"], F.col("nodes")))
+    return known.join(noise, ["host", "frame"], "left").select("page_id", "url", F.array_join(F.transform(article, lambda block: block["text"]), "\n\n").alias("text"))

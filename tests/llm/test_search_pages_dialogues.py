@@ -49,6 +49,14 @@ def test_copied_pages_keep_their_article(spark):
     assert got == {i: f"Title {i % 10}\n\nStory {i % 10}" for i in range(50)} | {100 + i: "One story" for i in range(8)}
 
 
+def test_rare_notices_of_large_hosts_are_cut(spark):
+    page = "<html><body><p>Story {}</p>{}</body></html>"
+    notice = "<div class='lead'>Closed on Monday</div>"
+    rows = [(i, f"http://large.example/{i}", page.format(i, notice if i < 60 else "")) for i in range(7000)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i}" for i in range(7000)}
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"), (1, 3, "ann", None), (2, None, None, "?"), (None, 0, "eve", "x")]
     got = {(r.conv_id, r.perspective): r for r in rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
