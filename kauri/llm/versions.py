@@ -1,6 +1,7 @@
 """What changed between two versions of a text, from small sketches of their paragraphs.
 
-A text is a bag of paragraph digests; a paragraph of several sentences counts sentence by sentence. An
+A text is a bag of paragraph digests; a paragraph of several sentences counts sentence by sentence, and a
+long sentence piece by piece. Its own words say where it is cut, so an edit changes only the pieces around it. An
 invertible Bloom lookup sketch adds every digest to one cell in each of three tables: its count, the
 digest and a check value. Subtracting two versions' sketches cancels what they share. A cell that
 holds copies of a single digest gives it away; taking it out of its other two cells uncovers
@@ -22,6 +23,10 @@ from kauri.llm.storage import stored
 #: Where a text is cut: at line breaks and at white space after the end of a sentence.
 BREAKS = r"[\r\n]+|(?<=[.!?])[\x20\t]+"
 
+#: Parts of more characters than this are cut further: after one word in ``WORDS``, and in stretches of more than
+#: ``UNSPACED`` characters without white space, as in Chinese, after one character in ``CHARACTERS``.
+LONG, WORDS, UNSPACED, CHARACTERS = 128, 16, 32, 64
+
 #: Digests and check values have 32 bits, so that their sums stay far from overflowing.
 DIGEST = 1 << 32
 
@@ -36,9 +41,26 @@ TASK_DIGESTS = 1 << 18
 def paragraph_digests(text: Column) -> Column:
     """The digests of a text's paragraphs as an array of ints, repeats included; empty for null and blank texts."""
     parts = F.filter(F.split(F.coalesce(text, F.lit("")), BREAKS), lambda part: part != "")
+    parts = F.flatten(F.transform(parts, lambda part: F.when(F.length(part) > LONG, _pieces(part)).otherwise(F.array(part))))
     return F.transform(parts, lambda part: _bits(F.xxhash64(part)).cast("long") - DIGEST // 2).cast("array<int>")
 
 
+def _pieces(part: Column) -> Column:
+    """A long part cut where hashes of its words or characters say so; what is still too long is cut by length from there on."""
+    ended = lambda unit, ends: F.when(ends, F.concat(unit, F.lit("\n"))).otherwise(unit)
+
+    def end_character(all_: Column, x: Column, i: Column) -> Column:
+        before = [F.get(all_, i - back) for back in (3, 2, 1)]
+        return ended(x, (i >= 3) & (x != before[-1]) & (F.pmod(F.xxhash64(*before, x), F.lit(CHARACTERS)) == 0))
+
+    def end_word(word: Column) -> Column:
+        characters = F.transform(F.array(F.split(word, "")), lambda all_: F.array_join(F.transform(all_, lambda x, i: end_character(all_, x, i)), ""))
+        return F.when(F.length(word) > UNSPACED, characters[0]).otherwise(ended(word, F.pmod(F.xxhash64(word), F.lit(WORDS)) == 0))
+
+    words = F.split(part, r"(?<=\s)(?=\S)")
+    return F.regexp_extract_all(F.array_join(F.transform(words, end_word), ""), F.lit(f"[^\n]{{1,{LONG}}}"), F.lit(0))
+
+
 def _bits(value: Column) -> Column:
     return F.pmod(value, F.lit(DIGEST))
 

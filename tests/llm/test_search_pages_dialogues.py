@@ -78,3 +78,14 @@ def test_sketches_recover_the_changed_paragraphs(spark):
     assert {r.copies for r in differences(pairs.filter("pair = 3")).collect()} <= {37}
     prints = [r[0] for r in pairs.orderBy("pair").select(fingerprint(F.col("before"))).collect()]
     assert len(set(prints)) == len(prints)
+
+
+def test_unbroken_texts_share_what_an_edit_leaves(spark):
+    # made up: numbered words, characters without spaces, and one character over and over
+    words, others = (" ".join(f"{name}{i * i}" for i in range(400)) for name in ("word", "other"))
+    signs, more = ("".join(chr(0x4E00 + i * i * step % 5000) for i in range(2000)) for step in (7, 11))
+    texts = [(words, words[: len(words) // 2] + others[: len(words) // 2]), (words, "New " + words), (signs, signs[:1000] + more[:1000]), (signs, "新" + signs), ("x" * 5000, "x" * 4000)]
+    pairs = spark.createDataFrame([(i, *pair) for i, pair in enumerate(texts)], "pair long, a string, b string")
+    got = {r.pair: r.likeness for r in likeness(pairs.select("pair", paragraph_digests(F.col("a")).alias("before"), paragraph_digests(F.col("b")).alias("after"))).collect()}
+    assert 0.4 < got[0] < 0.6 and 0.4 < got[2] < 0.6
+    assert min(got[1], got[3], got[4]) > 0.85
