@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kauri.llm import dialogues, labels, mixing, neighbours, packing, pages, quality, simhash, tokens, toxicity
+from kauri.llm import compression, dialogues, labels, mixing, neighbours, packing, pages, quality, sharding, simhash, tokens, toxicity, whitening
 
 #: Labelled documents that a classifier learns from at most, about; more labels no longer change the results much.
 TOXICITY_LABELS, QUALITY_LABELS = 20_000, 4_000
@@ -83,3 +83,21 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packing.pack_documents(read(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as a code of 16 bytes, with its error and that of all vectors with the same label."""
+    coded, books = compression.compress_vectors(read(spark, folder, "embeddings"))
+    code, digest = F.lower(F.hex("code")).alias("code"), F.lit(books.digest() if books else "").alias("codebooks_sha256")
+    return compression.with_label_error(coded).select("vec_id", code, "error", "label_error", digest)
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt over 24 equal shards by their ids, and where one more shard would take them."""
+    placed = sharding.place_documents(read(spark, folder, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 leading whitened components of every vector."""
+    return whitening.whiten(read(spark, folder, "embeddings"))
