@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from kauri.llm.storage import stored
 
-#: Words whose ids one task remembers, texts looked up together, and pieces packed together.
+#: Words whose ids one worker remembers, texts looked up together, and pieces packed together.
 REMEMBERED, TEXTS_AT_ONCE, BLOCK = 1_500_000, 64, 32_768
 
 #: Marks that end many words and always form tokens of their own; below LATIN_END lower case does not depend on a letter's neighbours.
@@ -59,12 +60,15 @@ class WordIds:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _learn(self, parts: set[str]) -> None:
-        """Add new parts. A word with marks after it takes the ids of both, so that each word is encoded once."""
+        """Add new parts. A word with marks after it takes the ids of both, so that each word is encoded once.
+
+        That holds for words whose lower case is all letters: the dot that "İ" leaves joins a mark after it.
+        """
         joined = {}
         for part in parts:
             word = part.rstrip(MARKS)
-            if word and word.isalpha() and max(word) < LATIN_END:
-                joined[part] = word.lower(), part[len(word) :]
+            if word and max(word) < LATIN_END and word.isalpha() and (low := word.lower()).isalpha():
+                joined[part] = low, part[len(word) :]
         whole = parts.difference(joined).union(*joined.values()).difference(self.known)
         plain = [part for part in whole if self.mark not in part]
         if plain:
@@ -91,6 +95,12 @@ class WordIds:
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """The vocabulary's ids, shared by all tasks that one Python worker runs, so that each starts with the words it knows."""
+    return WordIds(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
     """Every document's tokens and ``end_id``, cut into pieces of at most ``longest`` tokens.
 
@@ -102,7 +112,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int, end_id: int
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = WordIds(shared.value)
+        ids_of = word_ids(shared.value)
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 some = batch.slice(first, TEXTS_AT_ONCE)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from kauri.llm.packing import Capacity, best_fit, pack_documents, token_pieces
+from kauri.llm.packing import Capacity, WordIds, best_fit, pack_documents, token_pieces
 from kauri.llm.tokens import count_tokens, read_merges, token_counter
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -35,6 +35,18 @@ def test_count_tokens_odd_rows(odd_docs, no_docs):
     assert count_tokens(no_docs).count() == 0
 
 
+def test_word_ids_equal_the_library():
+    rng = random.Random(4)
+    letters = "aAiIıİğĞşŞçÇöÖüÜßéÉǅ" + ".,;:!?*#$%&'-1 \n\t" + "λΣς漢"
+    texts = ["SAHİBİ, EVİ", "EVİ.", "İ!", "<|endoftext|>, x"]
+    texts += ["".join(rng.choice(letters) for _ in range(rng.randrange(60))) for _ in range(5000)]
+    theirs = library("word_bpe_49k.json")
+    ids_of = WordIds(theirs.to_str())
+    for first in range(0, len(texts), 500):  # later texts meet words that earlier ones have left behind
+        some = texts[first : first + 500]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in ids_of(some)] == [theirs.encode(t, add_special_tokens=False).ids for t in some]
+
+
 def test_packing_is_an_exact_round_trip(odd_docs, no_docs):
     theirs = library("word_bpe_49k.json")
     want = {r.doc_id: np.array([*theirs.encode(r.text or "", add_special_tokens=False).ids, 0], "<u4") for r in odd_docs.collect()}
