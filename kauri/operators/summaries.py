@@ -77,17 +77,21 @@ def chapter_number(code: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]{1,6}\z"), F.substring(text, F.lit(1), F.length(text) - dropped).cast("int"))
 
 
+def chapter_categories(goods: DataFrame) -> DataFrame:
+    """The category text of each chapter (``_chapter``, ``goods_category``); a chapter with several texts takes the smallest."""
+    return goods.groupBy(F.col("Level_1").alias("_chapter")).agg(F.min("Level_1_desc").alias("goods_category")).where("goods_category IS NOT NULL")
+
+
 def partner_category_mix(exports: DataFrame, goods: DataFrame) -> DataFrame:
     """Per partner and year, each goods category's total value and share in what the partner buys.
 
     A chapter with several category texts takes the smallest. Rows without a year, a value or a
     category are left out. Shares are null when the partner's total of the year is zero.
     """
-    categories = goods.groupBy(F.col("Level_1").alias("_chapter")).agg(F.min("Level_1_desc").alias("goods_category")).where("goods_category IS NOT NULL")
     totals = (
         exports.where(F.col("year").isNotNull() & F.col("value").isNotNull())
         .withColumn("_chapter", chapter_number(F.col("code")))
-        .join(broadcast_if_small(categories), "_chapter")
+        .join(broadcast_if_small(chapter_categories(goods)), "_chapter")
         .groupBy("country_code", "year", "goods_category")
         .agg(money_sum(F.col("value")).alias("total_value"))
     )
