@@ -25,13 +25,14 @@ def export_spells(repaired: DataFrame) -> DataFrame:
         bought.select("country_code", F.substring("code", 1, 4).alias("heading"), F.year(period_to_date(F.col("time_ref"))).alias("_year"))
         .where(F.col("_year").isNotNull())
         .distinct()
+        .checkpoint()  # read twice, for the runs and for the latest year
     )
     # In a run the year and its place rise together, so their difference names the run.
     place = F.row_number().over(Window.partitionBy("country_code", "heading").orderBy("_year"))
     runs = years.withColumn("_run", F.col("_year") - place).groupBy("country_code", "heading", "_run").agg(
         F.min("_year").alias("first_year"), F.max("_year").alias("last_year"), F.count(F.lit(1)).cast("int").alias("n_years")
     )
-    latest = years.agg(F.max("_year")).scalar()
+    latest = F.lit(years.agg(F.max("_year")).first()[0])
     return runs.select("country_code", "heading", "first_year", "last_year", "n_years", (F.col("last_year") == latest).alias("is_current"))
 
 
