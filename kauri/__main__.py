@@ -14,7 +14,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from kauri.plans import classes, cleaning, exports, markets, models, partners, refresh, summaries, trends
+from kauri.plans import classes, cleaning, exports, markets, models, partners, refresh, summaries, trends, withdrawal
 from kauri.sources import published
 
 def _is_job(fn) -> bool:
@@ -28,7 +28,7 @@ def _is_job(fn) -> bool:
 
 JOBS = {
     name: fn
-    for module in (classes, cleaning, exports, markets, models, partners, refresh, summaries, trends)
+    for module in (classes, cleaning, exports, markets, models, partners, refresh, summaries, trends, withdrawal)
     for name, fn in vars(module).items()
     if not name.startswith("_") and getattr(fn, "__module__", None) == module.__name__ and _is_job(fn)
 }

@@ -191,8 +191,8 @@ def year_over_year_change(clean: DataFrame) -> DataFrame:
 def pair_sums(clean: DataFrame, a: str = "CN", b: str = "AU") -> DataFrame:
     """Per (year, month) of the dated rows: each partner's row count and value sum.
 
-    ``n_a``/``n_b`` count rows (null values included) and ``s_a``/``s_b`` sum the
-    non-null values. Sums of disjoint inputs merge by adding them up.
+    ``n_a``/``n_b`` count rows (null values included), ``v_a``/``v_b`` count the non-null
+    values and ``s_a``/``s_b`` sum them. Sums of disjoint inputs merge by adding them up.
     """
     pair = for_partners(clean, (a, b)).where(F.col("time_ref").isNotNull())
     is_a = F.col("country_code") == a
@@ -202,6 +202,8 @@ def pair_sums(clean: DataFrame, a: str = "CN", b: str = "AU") -> DataFrame:
     ).agg(
         F.count_if(is_a).alias("n_a"),
         F.count_if(is_b).alias("n_b"),
+        F.count(F.when(is_a, F.col("value"))).alias("v_a"),
+        F.count(F.when(is_b, F.col("value"))).alias("v_b"),
         F.sum(F.when(is_a, F.col("value"))).cast(_SUM).alias("s_a"),
         F.sum(F.when(is_b, F.col("value"))).cast(_SUM).alias("s_b"),
     )
@@ -215,18 +217,20 @@ def merge_pair_sums(*parts: DataFrame) -> DataFrame:
     return union.groupBy("year", "month").agg(
         F.sum("n_a").alias("n_a"),
         F.sum("n_b").alias("n_b"),
+        F.sum("v_a").alias("v_a"),
+        F.sum("v_b").alias("v_b"),
         F.sum("s_a").cast(_SUM).alias("s_a"),
         F.sum("s_b").cast(_SUM).alias("s_b"),
     )
 
 
 def pair_totals_from_sums(sums: DataFrame) -> DataFrame:
-    """Fan-out totals from pair sums: ``total_a = s_a * n_b``, ``total_b = s_b * n_a``."""
+    """Fan-out totals from pair sums: ``total_a = s_a * n_b``, ``total_b = s_b * n_a``; null for a side without a value."""
     return sums.where((F.col("n_a") > 0) & (F.col("n_b") > 0)).select(
         "year",
         "month",
-        (F.col("s_a") * F.col("n_b")).cast(_SUM).alias("total_a"),
-        (F.col("s_b") * F.col("n_a")).cast(_SUM).alias("total_b"),
+        F.when(F.col("v_a") > 0, F.col("s_a") * F.col("n_b")).cast(_SUM).alias("total_a"),
+        F.when(F.col("v_b") > 0, F.col("s_b") * F.col("n_a")).cast(_SUM).alias("total_b"),
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kauri import schemas
 from kauri.operators import cleaning, exports as ex, partners, trends
+from kauri.operators.task_state import state_of, tasks_of
 from kauri.plans.common import CLEANED_TRADE_SQL
 from kauri.plans.csv_ingest import read_tables_csv
 from kauri.plans.exports import DEVIATION_TASK_SQL
@@ -30,6 +31,7 @@ from kauri.sources.parquet import data_files, read_archive
 from kauri.sources.tables import Tables, read_tables
 
 CLEANED_TABLES = ("cleaned_data", "cleaned_goods", "cleaned_countries", "cleaned_services")
+TASKS = ("task1", "task2")
 DIMENSIONS = ("cleaned_goods", "cleaned_countries", "cleaned_services")
 CLEANED_SCHEMAS = {
     "cleaned_data": schemas.CLEAN_TRADE,
@@ -123,22 +125,8 @@ def ingest_and_clean(spark: SparkSession, folder: str) -> DataFrame:
     return published.read_published(spark, root, "cleaned_data", schemas.CLEAN_TRADE)
 
 
-def _trend(clean: DataFrame, display: bool) -> DataFrame:
-    rows = trends.pair_trend_fanout(clean, "CN", "AU")
-    if display:
-        partners.top_partners(clean, 2).show()
-        trends.format_measures(rows).show()
-    return rows
-
-
-def _deviation(clean: DataFrame, goods: DataFrame, display: bool) -> DataFrame:
-    rows = ex.deviation_task(cleaning.goods_exports(clean), goods)
-    if display:
-        ex.export_deviation_report(rows).show()
-    return rows
-
-
-def _raw_goods(clean_goods: DataFrame) -> DataFrame:
+def raw_goods(clean_goods: DataFrame) -> DataFrame:
+    """The cleaned goods classification with its chapter columns named as delivered."""
     return clean_goods.withColumnsRenamed({"code": "Level_1", "goods_category": "Level_1_desc"})
 
 
@@ -149,7 +137,7 @@ def trend_task(spark: SparkSession, folder: str, display: bool = True) -> DataFr
     """
     conn = jdbc.session_connection(spark)
     clean = cleaning.clean_trade(read_tables(spark, folder).trade_records)
-    rows = _trend(clean, False)
+    rows = trends.pair_trend_fanout(clean, "CN", "AU")
     jdbc.write_table(rows, conn, "task1")
     published_rows = jdbc.read_table(spark, conn, "task1", schema=rows.schema)
     if display:
@@ -165,7 +153,7 @@ def deviation_task(spark: SparkSession, folder: str, display: bool = True) -> Da
     """
     conn = jdbc.session_connection(spark)
     t = read_tables(spark, folder)
-    rows = _deviation(cleaning.clean_trade(t.trade_records), t.goods_classes, False)
+    rows = ex.deviation_task(cleaning.goods_exports(cleaning.clean_trade(t.trade_records)), t.goods_classes)
     jdbc.write_table(rows, conn, "task2")
     published_rows = jdbc.read_table(spark, conn, "task2", schema=rows.schema)
     if display:
@@ -187,25 +175,31 @@ def refresh(
     tables: from the database by default, or with ``analysis_source="archive"``
     from the Parquet archive, which is the choice for data too large to pass
     through a database. ``task1`` and ``task2`` replace their database tables
-    and are also published as Parquet versions. Returns the row count of every
-    output.
+    and are also published as Parquet versions, with the state that
+    :mod:`kauri.operators.task_state` derives them from. Returns the row count of
+    the four cleaned tables and both tasks.
     """
     counts = ingest(spark, source, root, conn)
     if analysis_source == "archive":
         clean = published.read_published(spark, root, "cleaned_data", schemas.CLEAN_TRADE)
-        goods = _raw_goods(published.read_published(spark, root, "cleaned_goods", schemas.CLEAN_GOODS))
+        goods = raw_goods(published.read_published(spark, root, "cleaned_goods", schemas.CLEAN_GOODS))
     else:
         # Both tasks read the staged records; keeping them once saves a second
         # read through the database connection.
         clean = staged_trade(spark, conn).persist(StorageLevel.MEMORY_AND_DISK)
-        goods = _raw_goods(jdbc.read_table(spark, conn, "cleaned_goods", schema=schemas.CLEAN_GOODS))
-    task1 = _trend(clean, display)
-    task2 = _deviation(clean, goods, display)
-    results = published.publish(spark, root, {"task1": task1, "task2": task2})
-    clean.unpersist()
-    for name in ("task1", "task2"):
+        goods = raw_goods(jdbc.read_table(spark, conn, "cleaned_goods", schema=schemas.CLEAN_GOODS))
+    state = {name: table.persist() for name, table in state_of(clean).items()}
+    tasks = tasks_of(state, goods)
+    if display:
+        partners.top_partners(clean, 2).show()
+        trends.format_measures(tasks["task1"]).show()
+        ex.export_deviation_report(tasks["task2"]).show()
+    results = published.publish(spark, root, {**state, **tasks})
+    for table in (clean, *state.values()):
+        table.unpersist()
+    for name in TASKS:
         jdbc.write_table(published.read_published(spark, root, name), conn, name)
-    return {**counts, **results}
+    return {**counts, **{name: results[name] for name in TASKS}}
 
 
 def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -260,8 +254,12 @@ def jdbc_publish_results(spark: SparkSession, folder: str) -> DataFrame:
     conn = jdbc.session_connection(spark)
     t = read_tables(spark, folder)
     clean = cleaning.clean_trade(t.trade_records)
+    tasks = {
+        "task1": trends.pair_trend_fanout(clean, "CN", "AU"),
+        "task2": ex.deviation_task(cleaning.goods_exports(clean), t.goods_classes),
+    }
     counts = {}
-    for name, rows in (("task1", _trend(clean, False)), ("task2", _deviation(clean, t.goods_classes, False))):
+    for name, rows in tasks.items():
         jdbc.write_table(rows, conn, name)
         counts[name] = jdbc.read_table(spark, conn, name).count()
     return _counts(spark, counts)

@@ -1,24 +1,13 @@
 """Incremental refresh: keep every published table current as deliveries arrive.
 
-Only new deliveries are processed. Two streaming queries share the delivery
-stream:
-
-* the cleaned rows are appended to the ``cleaned_data`` archive by the file
-  sink, exactly once per batch;
-* a ``foreachBatch`` query folds each batch into three small, mergeable state
-  tables and republishes both tasks from them:
-
-  - ``pair_sums``: CN and AU row counts and value sums per period (Task 1),
-  - ``code_sums``: value sums in cents and counts per goods-export code (the
-    Task 2 means),
-  - ``export_winners``: the distinct largest goods-export rows per partner and
-    year (the Task 2 winners).
-
-Every state table holds at most one row per period, code or tied winner, so
-a batch costs the batch plus the state, never the history. A batch's outputs
-are published as a version named after its batch id and are built from the
-newest state of an earlier batch, so a replayed batch after a restart rebuilds
-exactly the same tables.
+Only new deliveries are processed. A ``foreachBatch`` query publishes everything that follows from a
+batch as one version: the batch's cleaned rows, which add to ``cleaned_data``, the state of both
+tasks (see :mod:`kauri.operators.task_state`) and the tasks themselves. Readers therefore see all
+tables as of the same batch.
+
+The state holds at most one row per period, code or tied winner, so a batch costs the batch plus the
+state, never the history. Versions are named after their batch and built from the newest state of an
+earlier one, so a batch that is run again after a restart gives the same tables and counts once.
 """
 
 from __future__ import annotations
@@ -27,23 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kauri import schemas
-from kauri.operators import cleaning, exports as ex, trends
+from kauri.operators import cleaning
+from kauri.operators.task_state import STATE_TABLES, add_state, state_of, tasks_of
 from kauri.sources import published
-from kauri.streaming.jobs import apply_trigger, batch_version, start_clean_archive
+from kauri.streaming.jobs import apply_trigger, batch_version
 
-STATE_TABLES = ("pair_sums", "code_sums", "export_winners")
 DIMENSIONS = ("cleaned_goods", "cleaned_countries", "cleaned_services")
 
-_PAIR_SUMS = "year INT, month INT, n_a BIGINT, n_b BIGINT, s_a DECIMAL(38,2), s_b DECIMAL(38,2)"
-_CODE_SUMS = "code STRING, cents DECIMAL(38,0), n_values BIGINT"
-
 
 def publish_dimensions(
     spark: SparkSession, root: str, goods: DataFrame, countries: DataFrame, services: DataFrame
 ) -> None:
     """Publish the three cleaned classifications once, each as a single file.
 
-    This also starts the version log that the analysis query reads its state from.
+    This also starts the version log that every batch reads its state from.
     """
     published.publish(
         spark,
@@ -57,62 +43,42 @@ def publish_dimensions(
     )
 
 
-def _previous(spark: SparkSession, paths: dict[str, str], table: str, schema) -> DataFrame:
-    """The newest state of ``table`` published by an earlier batch, else an empty table."""
-    if table not in paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(paths[table])
-
-
 def fold_batch(batch: DataFrame, batch_id: int, root: str, goods: DataFrame) -> None:
-    """Merge one batch of raw records into the state and republish both tasks."""
+    """Add one batch of raw records to the published tables."""
     spark = batch.sparkSession
-    batch = batch.persist()
-    clean = cleaning.clean_trade(batch)
-    exports = cleaning.goods_exports(clean)
-    winner_schema = exports.select(*ex.WINNER_COLUMNS).schema
-
-    # The log holds one entry per table and batch; only earlier batches count,
-    # so a replayed batch starts from the same state as its first attempt.
+    clean = cleaning.clean_trade(batch).persist()
+    state = state_of(clean)
+    # Only earlier batches count, so a batch that is run again starts from the same state as before.
     paths = published.current_paths(spark, root, before=f"{batch_id:012d}")
-    pair = trends.merge_pair_sums(_previous(spark, paths, "pair_sums", _PAIR_SUMS), trends.pair_sums(clean))
-    sums = ex.merge_code_sums(_previous(spark, paths, "code_sums", _CODE_SUMS), ex.code_sums(exports))
-    earlier = _previous(spark, paths, "export_winners", winner_schema)
-    winners = ex.export_winners(earlier.unionByName(ex.export_winners(exports)))
-    state = {
-        "pair_sums": pair.persist(),
-        "code_sums": sums.persist(),
-        "export_winners": winners.persist(),
-    }
-    task1 = trends.trend_from_totals(trends.pair_totals_from_sums(state["pair_sums"]))
-    task2 = ex.deviation_from_parts(
-        state["export_winners"], ex.means_from_sums(state["code_sums"]), goods
-    )
-    published.publish(spark, root, {**state, "task1": task1, "task2": task2}, version=batch_version(batch_id))
-    for df in state.values():
-        df.unpersist()
-    batch.unpersist()
+    if paths.keys() >= set(STATE_TABLES):
+        state = add_state({name: spark.read.schema(state[name].schema).parquet(paths[name]) for name in STATE_TABLES}, state)
+    state = {name: table.persist() for name, table in state.items()}
+    published.publish(spark, root, {"cleaned_data": clean, **state, **tasks_of(state, goods)}, version=batch_version(batch_id))
+    for table in (clean, *state.values()):
+        table.unpersist()
 
 
 def start_incremental_refresh(
-    raw: DataFrame,
-    root: str,
-    checkpoint: str,
-    goods: DataFrame,
-    trigger: dict | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the archive and the analysis queries over the delivery stream ``raw``."""
-    archive = start_clean_archive(raw, f"{root}/cleaned_data", f"{checkpoint}/archive", trigger)
-    analysis = (
-        raw.writeStream.option("checkpointLocation", f"{checkpoint}/analysis")
-        .foreachBatch(lambda batch, batch_id: fold_batch(batch, batch_id, root, goods))
+    raw: DataFrame, root: str, checkpoint: str, goods: DataFrame, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep the tables under ``root`` current over the delivery stream ``raw``."""
+    writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: fold_batch(batch, batch_id, root, goods)
     )
-    return archive, apply_trigger(analysis, trigger).start()
+    return apply_trigger(writer, trigger).start()
+
+
+def read_cleaned(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned records of all batches published so far."""
+    paths = published.batch_paths(spark, root, "cleaned_data")
+    if not paths:
+        return spark.createDataFrame([], schemas.CLEAN_TRADE)
+    return spark.read.schema(schemas.CLEAN_TRADE).parquet(*paths)
 
 
 def published_counts(spark: SparkSession, root: str) -> DataFrame:
     """One row per published table (cleaned tables and both tasks) with its row count."""
-    counts = [("cleaned_data", spark.read.schema(schemas.CLEAN_TRADE).parquet(f"{root}/cleaned_data").count())]
+    counts = [("cleaned_data", read_cleaned(spark, root).count())]
     for name in (*DIMENSIONS, "task1", "task2"):
         counts.append((name, published.read_published(spark, root, name).count()))
     return spark.createDataFrame(counts, "table_name STRING, n_rows BIGINT")
