@@ -25,7 +25,7 @@ from kauri.plans.common import CLEANED_TRADE_SQL
 from kauri.plans.csv_ingest import read_tables_csv
 from kauri.plans.exports import DEVIATION_TASK_SQL
 from kauri.plans.trends import TREND_TASK_SQL
-from kauri.session import new_run_dir, shared_dir
+from kauri.session import shared_dir
 from kauri.sources import jdbc, published
 from kauri.sources.parquet import data_files, read_archive
 from kauri.sources.tables import Tables, read_tables
@@ -46,6 +46,11 @@ def published_root(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/kauri/published"
 
 
+def archive_root(spark: SparkSession) -> str:
+    """Where tables are archived without a refresh: another fixed folder, so that a refresh's tables stay in step."""
+    return f"{shared_dir(spark)}/kauri/archive"
+
+
 def cleaned_tables(spark: SparkSession, source: str | Tables) -> dict[str, DataFrame]:
     """The four cleaned tables, by their staged names, from a table folder or from tables read otherwise."""
     t = source if isinstance(source, Tables) else read_tables(spark, source)
@@ -272,16 +277,16 @@ UNION ALL SELECT 'task2', count(*) FROM ({DEVIATION_TASK_SQL}) AS t2
 
 
 def parquet_archive(spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Archive the cleaned trade records as Parquet and read the archive back."""
-    root = new_run_dir(spark, "archive")
+    """Archive the cleaned trade records as Parquet, in place of the earlier archive, and read the archive back."""
+    root = archive_root(spark)
     clean = cleaning.clean_trade(read_tables(spark, folder).trade_records)
     published.publish(spark, root, {"cleaned_data": clean}, partition_by={"cleaned_data": partition_by})
     return published.read_published(spark, root, "cleaned_data", schemas.CLEAN_TRADE)
 
 
 def parquet_single_file_dims(spark: SparkSession, folder: str) -> DataFrame:
-    """Write each cleaned classification as one Parquet file; report files and rows per folder."""
-    root = new_run_dir(spark, "dimensions")
+    """Write each cleaned classification as one Parquet file, in place of the earlier ones; report files and rows per folder."""
+    root = archive_root(spark)
     tables = {k: v for k, v in cleaned_tables(spark, folder).items() if k in DIMENSIONS}
     counts = published.publish(spark, root, tables, single_file=DIMENSIONS)
     rows = [

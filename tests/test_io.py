@@ -18,6 +18,15 @@ def test_parquet_archive_reads_back_cleaned_rows(spark, odd):
     assert_same(back, odd, cleaning.CLEANED_TRADE_RESULT_SQL)
 
 
+def test_an_archive_replaces_the_one_before(spark, odd, small):
+    for folder in (odd, small):
+        refresh.parquet_archive(spark, folder)
+        refresh.parquet_single_file_dims(spark, folder)
+    root = refresh.archive_root(spark)
+    assert_same(published.read_published(spark, root, "cleaned_data"), small, cleaning.CLEANED_TRADE_RESULT_SQL)
+    assert_same(published.read_published(spark, root, "cleaned_goods"), small, cleaning.CLEAN_GOODS_SQL)
+
+
 def test_partitioned_archive_keeps_text_partition_values(spark, odd):
     back = refresh.parquet_archive(spark, odd, partition_by=["account"])
     assert_same(back, odd, cleaning.CLEANED_TRADE_RESULT_SQL)
