@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kauri.plans import classes, cleaning, exports, markets, partners, summaries, trends
+from kauri.plans import classes, cleaning, exports, markets, models, partners, summaries, trends
 from tests.sql_check import assert_same
 
 CASES = {
@@ -56,6 +56,7 @@ CASES = {
     "export_spells": (markets.export_spells, markets.EXPORT_SPELLS_SQL),
     "seasonally_adjusted_trend": (markets.seasonally_adjusted_trend, markets.SEASONALLY_ADJUSTED_TREND_SQL),
     "partner_fact_sheets": (markets.partner_fact_sheets, markets.PARTNER_FACT_SHEETS_SQL),
+    "trade_still_to_arrive": (models.trade_still_to_arrive, models.TRADE_STILL_TO_ARRIVE_SQL),
     "trade_summary": (summaries.trade_summary, summaries.TRADE_SUMMARY_SQL),
     "reconcile_subtotals": (summaries.reconcile_subtotals, summaries.RECONCILE_SUBTOTALS_SQL),
     "partner_category_mix": (summaries.partner_category_mix, summaries.PARTNER_CATEGORY_MIX_SQL),
