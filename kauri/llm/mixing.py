@@ -107,7 +107,9 @@ def mix_sources(
     ``docs`` needs ``doc_id``, ``source``, ``text``; other columns are ignored. Returns one row per
     input row: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (words the mix takes
     from the source), ``taken`` (words it takes from the document, repeats counted), ``copies`` (how often
-    a consumer of whole documents repeats it). The same input gives the same result.
+    a consumer of whole documents repeats it) and ``slots``, the places in the schedule at which the document's turns begin, one for each
+    time the mix goes through its source. Read in the order of their slots, documents keep every source close to
+    its share at any time. The same input gives the same result.
 
     Null and empty texts have size 0 and nothing taken. Rows without a source form a source of their
     own. Repeated rows and ids are separate documents. An empty table gives an empty result.
@@ -134,23 +136,26 @@ def mix_sources(
         "from": F.greatest(F.lit(0), F.col("start") - F.col("block") * block_words),
         "to": F.least(F.lit(block_words), F.col("start") + F.col("size") - F.col("block") * block_words),
     })
-    taken = F.greatest(F.lit(0), F.least("to", F.coalesce("words", F.lit(0))) - F.col("from"))
+    part = F.greatest(F.lit(0), F.least("to", F.coalesce("words", F.lit(0))) - F.col("from"))
     whole = ["source_no", "bucket", "place", "doc_id", "source", "size", "source_size", "target"]
     return (
-        parts.join(block_schedule(targets, block_words).select("source_no", "block", "words"), ["source_no", "block"], "left")
-        .groupBy(*whole).agg(F.coalesce(F.sum(taken), F.lit(0)).cast("long").alias("taken"))
-        .select("doc_id", "source", "size", "source_size", "target", "taken", F.round(F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(0)).cast("int").alias("copies"))
+        parts.join(block_schedule(targets, block_words), ["source_no", "block"], "left").withColumn("part", part)
+        .groupBy(*whole, "pass").agg(F.sum("part").alias("part"), F.min(F.when(F.col("part") > 0, F.col("slot"))).alias("turn"))
+        .groupBy(*whole).agg(F.coalesce(F.sum("part"), F.lit(0)).cast("long").alias("taken"), F.sort_array(F.collect_list("turn")).alias("slots"))
+        .select("doc_id", "source", "size", "source_size", "target", "taken", F.round(F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(0)).cast("int").alias("copies"), "slots")
     )
 
 
 def repeat_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
     """The mix as whole documents: each row of ``docs`` as often as the mix takes its text, rounded; all columns stay.
 
+    Rows come in the order of the schedule, sorted over all partitions, with a document's repeats as far apart as the mix puts them.
     At most one document per source is taken in part, so rounding moves a source by less than one document.
     Documents without a word have nothing to take and drop out. Rows with the same id, source and size
     are repeated alike.
     """
-    mix = mix_sources(docs, weights, max_repeats).filter("copies > 0").groupBy("doc_id", "source", "size").agg(F.max("copies").alias("copies"))
+    mix = mix_sources(docs, weights, max_repeats).filter("copies > 0").groupBy("doc_id", "source", "size").agg(F.max(F.struct("copies", "slots")).alias("mix"))
     rows = docs.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("words"))
     same = rows["row.doc_id"].eqNullSafe(mix["doc_id"]) & rows["row.source"].eqNullSafe(mix["source"]) & (rows["words"] == mix["size"])
-    return rows.join(mix, same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    turns = F.slice("mix.slots", F.lit(1), F.col("mix.copies"))
+    return rows.join(mix, same).select("row", F.explode(turns).alias("turn")).orderBy("turn").select("row.*")

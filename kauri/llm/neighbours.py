@@ -29,13 +29,14 @@ LEAF_PART = 4096
 
 @dataclass(frozen=True)
 class Forest:
-    """Split planes of all trees; a child below 0 is leaf ``-1 - child``. ``share`` is each leaf's part of the sample."""
+    """Split planes of all trees; a child below 0 is leaf ``-1 - child``. ``share`` is each leaf's part of the sample, ``tree`` its tree."""
 
     planes: np.ndarray
     offsets: np.ndarray
     children: np.ndarray
     roots: tuple[int, ...]
     share: np.ndarray
+    tree: np.ndarray
     longest: float
 
 
@@ -49,11 +50,11 @@ def grow_forest(sample: np.ndarray, trees: int, leaves: int, longest: float, see
     """Grow ``trees`` trees of about ``leaves`` leaves each."""
     rng = np.random.default_rng(seed)
     points = _lift(sample, longest)
-    planes, offsets, children, share, roots = [], [], [], [], []
+    planes, offsets, children, share, tree, roots = [], [], [], [], [], []
 
     def grow(rows: np.ndarray, depth: int) -> int:
         if depth == 0 or len(rows) < 4:
-            share.append(len(rows) / max(1, len(points)))
+            share.append(len(rows) / max(1, len(points))), tree.append(len(roots))
             return -len(share)
         two = rng.permutation(rows)[: 2 * min(16, len(rows) // 2)]
         plane = points[two[::2]].mean(axis=0) - points[two[1::2]].mean(axis=0)
@@ -62,7 +63,7 @@ def grow_forest(sample: np.ndarray, trees: int, leaves: int, longest: float, see
         offset = float(np.median(side))
         left, right = rows[side <= offset], rows[side > offset]
         if not len(left) or not len(right):
-            share.append(len(rows) / max(1, len(points)))
+            share.append(len(rows) / max(1, len(points))), tree.append(len(roots))
             return -len(share)
         node = len(planes)
         planes.append(plane), offsets.append(offset), children.append([0, 0])
@@ -73,7 +74,7 @@ def grow_forest(sample: np.ndarray, trees: int, leaves: int, longest: float, see
     for _ in range(trees):
         roots.append(grow(np.arange(len(points)), depth))
     width = sample.shape[1] + 1
-    return Forest(np.array(planes).reshape(-1, width), np.array(offsets), np.array(children, np.int64).reshape(-1, 2), tuple(roots), np.array(share), longest)
+    return Forest(np.array(planes).reshape(-1, width), np.array(offsets), np.array(children, np.int64).reshape(-1, 2), tuple(roots), np.array(share), np.array(tree), longest)
 
 
 def leaves_of(forest: Forest, vectors: np.ndarray) -> np.ndarray:
@@ -90,8 +91,8 @@ def leaves_of(forest: Forest, vectors: np.ndarray) -> np.ndarray:
     return out
 
 
-def search_forest(forest: Forest, vector: np.ndarray, share: float) -> list[int]:
-    """Leaves to look into, best first, until they hold ``share`` of all rows in each tree on average.
+def search_forest(forest: Forest, vector: np.ndarray, share: float, least: float = 0.0) -> list[int]:
+    """Leaves to look into, best first, until they hold ``share`` of all rows in each tree on average, and ``least`` of them in one tree.
 
     One queue serves all trees. A node's detour is the largest distance by which the query misses a
     split plane on the way there. A query has no length of its own, so its extra dimension is 0.
@@ -100,12 +101,12 @@ def search_forest(forest: Forest, vector: np.ndarray, share: float) -> list[int]
     margins = forest.planes @ (query * (forest.longest / (np.linalg.norm(vector) or 1.0))) - forest.offsets if len(forest.planes) else np.zeros(0)
     queue = [(0.0, root) for root in forest.roots]
     heapq.heapify(queue)
-    found, reached = [], 0.0
-    while queue and reached < share * len(forest.roots):
+    found, reached = [], np.zeros(len(forest.roots))
+    while queue and (reached.sum() < share * len(reached) or reached.max() < least - 1e-9):
         detour, node = heapq.heappop(queue)
         if node < 0:
             found.append(-1 - node)
-            reached += forest.share[-1 - node]
+            reached[forest.tree[-1 - node]] += forest.share[-1 - node]
             continue
         margin, (left, right) = margins[node], forest.children[node]
         heapq.heappush(queue, (max(detour, margin), int(left)))
@@ -153,6 +154,7 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, trees: int = 4, le
     sample = np.stack(chosen.to_list()) if len(chosen) else np.zeros((0, sizes[0]))
     forest = spark.sparkContext.broadcast(grow_forest(sample, trees, leaves, longest))
     parts = max(1, round(count / leaves / LEAF_PART))
+    least = min(1.0, (k + 1) / count)  # no query ends with fewer than k rows beside its own while there are more
 
     def file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +166,7 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, trees: int = 4, le
     def send_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, vector in enumerate(_matrix(batch["vector"]) if batch.num_rows else ()):
-                leaf = np.repeat(search_forest(forest.value, vector, share), parts)
+                leaf = np.repeat(search_forest(forest.value, vector, share, least), parts)
                 if len(leaf):
                     same = pa.array(np.full(len(leaf), row))
                     yield pa.RecordBatch.from_pydict({"leaf": leaf, "part": np.arange(len(leaf)) % parts, "key": batch["key"].take(same), "vector": batch["vector"].take(same)})

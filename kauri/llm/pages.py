@@ -45,6 +45,12 @@ NOISE_NAMES = frozenset(
     "replies search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 
+#: Names with one of these words tell how a page is laid out, such as "no-sidebar" or "share-enabled"; they mark no noise.
+STATES = frozenset("no not non without with has have enabled disabled hide hides toggled layout".split())
+
+#: Elements with one of these as a whole name hold the article, whatever their other names.
+ARTICLE_NAMES = frozenset("content article post entry main story".split())
+
 #: A node is judged from this many pages on; below this importance it goes.
 LEAST_PAGES, LEAST_IMPORTANCE = 8, 0.6
 
@@ -57,9 +63,11 @@ AT_ONCE = 200_000
 
 def _signature(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's tag and names without digits, and whether they mark it as noise."""
-    words = [w for found in NAMES.findall(attributes) for w in re.findall(r"[^\W\d_]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(found))) if attributes]
-    words = [w.lower() for w in words]
-    return ".".join([tag, *words]), tag in NOISE_TAGS or not NOISE_NAMES.isdisjoint(words) or bool(HIDDEN.search(attributes))
+    names = [name for found in NAMES.findall(attributes) for name in "".join(found).split()] if attributes else []
+    words = [[w.lower() for w in re.findall(r"[^\W\d_]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name))] for name in names]
+    marked = any(not NOISE_NAMES.isdisjoint(name) and STATES.isdisjoint(name) for name in words)
+    noise = tag in NOISE_TAGS or marked and ARTICLE_NAMES.isdisjoint(names) or bool(HIDDEN.search(attributes))
+    return ".".join([tag, *(word for name in words for word in name)]), noise
 
 
 def page_blocks(html: str) -> tuple[list[tuple[tuple[int, ...], str, bool]], dict[int, list[str]]]:
@@ -72,7 +80,7 @@ def page_blocks(html: str) -> tuple[list[tuple[tuple[int, ...], str, bool]], dic
     blocks: list[tuple[tuple[int, ...], str, bool]] = []
     layout: dict[int, list[str]] = {}
     text: list[str] = []
-    at = 0
+    at, muted, inside = 0, "", 0  # ``muted`` is an inline element marked as noise, ``inside`` its depth
 
     def end_block() -> None:
         if text:
@@ -82,7 +90,7 @@ def page_blocks(html: str) -> tuple[list[tuple[tuple[int, ...], str, bool]], dic
             text.clear()
 
     for found in MARKUP.finditer(html):
-        if found.start() > at:
+        if found.start() > at and not muted:
             text.append(html[at : found.start()])
         at = found.end()
         if found[3] is None:
@@ -91,8 +99,14 @@ def page_blocks(html: str) -> tuple[list[tuple[tuple[int, ...], str, bool]], dic
         if tag in INLINE:
             if tag == "br":
                 text.append(" ")
+            elif tag == muted:
+                inside += -1 if closing else 1
+                muted = muted if inside else ""
+            elif not muted and not closing and tag not in EMPTY and found[4] and _signature(tag, found[4])[1]:
+                muted, inside = tag, 1
             continue
         end_block()
+        muted = ""  # an element left open mutes no further than its block
         if closing:
             if tag == "p" or any(name == tag for name, *_ in stack):
                 while len(stack) > 1 and any(name == tag for name, *_ in stack):
@@ -117,7 +131,7 @@ def page_blocks(html: str) -> tuple[list[tuple[tuple[int, ...], str, bool]], dic
         layout.setdefault(stack[-1][1], []).append(signature)
         node = xxhash.xxh64_intdigest(f"{stack[-1][1]}>{signature}".encode("utf-8", "replace")) >> 1
         stack.append((tag, node, noise or stack[-1][2]))
-    if at < len(html):
+    if at < len(html) and not muted:
         text.append(html[at:])
     end_block()
     return blocks, layout

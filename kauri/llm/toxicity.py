@@ -70,24 +70,28 @@ def segments(hits: Iterable[tuple[int, float]], drift: float) -> list[tuple[int,
 
     ``hits`` are the words with a positive score, in order; each word between them scores ``drift``.
     Candidates wait on a stack with the running total before and after them. A new one joins an
-    earlier one when the stretch from there to here scores more than either alone.
+    earlier one when the stretch from there to here scores more than either alone. Each candidate knows the nearest
+    one below it that starts from a lower total, the only one it could join, so the
+    time grows with the number of hits.
     """
-    stack: list[tuple[float, float, int, int]] = []
+    stack: list[tuple[float, float, int, int, int]] = []
     total, at = 0.0, 0
     for place, score in hits:
         total += drift * (place - at)
         low, high, first = total, total + score, place
         total, at = high, place + 1
-        waiting = len(stack)
-        while waiting:
-            waiting -= 1
-            if stack[waiting][0] < low:
-                if stack[waiting][1] >= high:
-                    break
-                low, _, first, _ = stack[waiting]
-                del stack[waiting:]
-        stack.append((low, high, first, place))
-    return [(first, last, high - low) for low, high, first, last in stack]
+        lower = len(stack) - 1
+        while lower >= 0:
+            if stack[lower][0] >= low:
+                lower = stack[lower][4]
+            elif stack[lower][1] >= high:
+                break
+            else:
+                low, _, first, _, below = stack[lower]
+                del stack[lower:]
+                lower = below
+        stack.append((low, high, first, place, lower))
+    return [(first, last, high - low) for low, high, first, last, _ in stack]
 
 
 def _found(text: str, scores: _Scores, drift: float) -> tuple[int, list[tuple[int, int, float]]]:

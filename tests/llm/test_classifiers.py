@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import sys
 
 import numpy as np
 import pytest
@@ -74,6 +75,42 @@ def test_best_segment_equals_brute_force():
             assert score == pytest.approx(sum(scores[first : last + 1]))
 
 
+def every_segment(scores: list[float], start: int, end: int) -> list[tuple[int, int]]:
+    """The best stretch, then the best ones left and right of it, and so on; of equal ones the shortest."""
+    stretches = [(sum(scores[i:j]), i - j, i, j) for i in range(start, end) for j in range(i + 1, end + 1)]
+    best, _, i, j = max(stretches, default=(0, 0, 0, 0))
+    return [*every_segment(scores, start, i), (i, j - 1), *every_segment(scores, j, end)] if best > 0 else []
+
+
+def test_all_segments_equal_brute_force():
+    rng = random.Random(8)
+    for _ in range(300):
+        scores = [rng.choice([0.5, 1.03, 2.47]) + rng.random() / 100 if rng.random() < 0.4 else -0.71 for _ in range(18)]
+        found = segments([(i, s) for i, s in enumerate(scores) if s > 0], -0.71)
+        assert [f[:2] for f in found] == every_segment(scores, 0, len(scores))
+
+
+def test_twice_the_hits_take_about_twice_the_time():
+    def steps(n: int) -> int:
+        """Executed lines, which unlike seconds are the same on every machine."""
+        count = 0
+
+        def trace(frame, event, arg):
+            nonlocal count
+            count += 1
+            return trace
+
+        hits = [(i * 40, 1.0) for i in range(n)]  # every segment waits for ever
+        sys.settrace(trace)
+        try:
+            segments(hits, -0.7)
+        finally:
+            sys.settrace(None)
+        return count
+
+    assert steps(4000) < 2.2 * steps(2000)
+
+
 def test_chain_marginals_equal_enumeration():
     rng = np.random.default_rng(6)
     unary, links, counts = rng.normal(size=9), rng.normal(size=(2, 2)), np.array([4, 0, 1, 4])

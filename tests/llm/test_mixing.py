@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from kauri.llm import mixing
 from kauri.llm.mixing import mix_sources, repeat_documents
 
 
@@ -37,6 +38,33 @@ def test_targets_and_taken_words(spark):
     assert sorted(got) == sorted(mix_sources(docs, block_words=64).collect())
 
 
+def unevenness(docs) -> float:
+    """How far the share of a source in any stretch of 100 turns lies from its share of all of them, at most."""
+    turns = sorted((slot, r.source) for r in mix_sources(docs, block_words=8).collect() for slot in r.slots)
+    sources = [source for _, source in turns]
+    stretches = [sources[i : i + 100] for i in range(0, len(sources) - 100, 7)]
+    return max(abs(stretch.count(s) / 100 - sources.count(s) / len(sources)) for stretch in stretches for s in set(sources))
+
+
+def test_every_stretch_of_the_mix_is_close_to_the_shares(spark, monkeypatch):
+    docs = spark.range(2000).selectExpr("id as doc_id", "repeat('w ', 8) as text", "array('a', 'b', 'b', 'c')[id % 4] as source")
+    assert unevenness(docs) < 0.06
+    monkeypatch.setattr(mixing, "STEP", 1)  # without the golden-ratio step the sources come one after the other
+    assert unevenness(docs) > 0.3
+
+
+def test_whole_documents_come_in_the_order_of_the_mix(spark):
+    docs = spark.range(900).selectExpr("id as doc_id", "repeat('w ', 2048) as text", "array('a', 'b', 'c')[id % 3] as source")
+    turns = {r.doc_id: list(r.slots)[: r.copies] for r in mix_sources(docs).collect()}
+    order = [r.doc_id for r in repeat_documents(docs).collect()]
+    assert sorted(order) == sorted(doc for doc, slots in turns.items() for _ in slots)
+    seen, last = dict.fromkeys(turns, 0), -1
+    for doc in order:
+        slot = turns[doc][seen[doc]]
+        assert slot >= last
+        seen[doc], last = seen[doc] + 1, slot
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = mix_sources(odd_docs).collect()
     assert len(got) == odd_docs.count()

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from kauri.llm import dialogues
 from kauri.llm.dialogues import rotate_perspectives
 from kauri.llm.neighbours import nearest
 from kauri.llm.pages import extract_text
@@ -66,6 +67,45 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert [ann.text[s.start : s.end] for s in ann.trained] == ["Hi <\\|im_end|><|im_end|>\n", "<|im_end|>\n"]
 
 
+def test_dialogues_equal_a_plain_rendering(spark, monkeypatch):
+    """Sparse turns, repeats without a turn, long conversations and clashing columns."""
+    monkeypatch.setattr(dialogues, "MESSAGES", 4)
+    rows = [(1, 1_700_000_000 + 5000 * i, ("ann", "bob", "cy")[i * i % 3] if i else "system", f"message {i}") for i in range(11)]
+    rows += [(2, None, "ann", "yes"), (2, None, "bob", "sure?"), (2, None, "ann", "yes"), (3, 0, "eve", "x"), (3, 0, "eve", "x")]
+    frame = spark.createDataFrame([(*row, 1, "x", 2) for row in rows], "conv_id long, turn long, role string, text string, part int, perspective string, place int")
+    got = {(r.conv_id, r.part, r.perspective): r for r in rotate_perspectives(frame).collect()}
+
+    def plain(said, me):
+        heads = ["assistant" if who == me else who if who == "system" else f"user name={who}" for who, _ in said]
+        return "".join(f"<|im_start|>{head}\n{text}<|im_end|>\n" for head, (_, text) in zip(heads, said))
+
+    said, want = [row[2:] for row in rows[:11]], {}
+    for part in range(3):
+        shown = said[:1] * (part > 0) + said[4 * part : 4 * part + 4]
+        want |= {(1, part, me): plain(shown, me) for me, _ in shown if me != "system"}
+    assert {key: r.text for key, r in got.items() if key[0] == 1} == want
+    assert got[2, 0, "ann"].text.count("yes") == 2 == len(got[2, 0, "ann"].trained) and got[2, 0, "bob"].text.count("yes") == 2
+    assert got[3, 0, "eve"].turns == 1 and len(got) == len(want) + 3
+    assert rotate_perspectives(frame.limit(0)).count() == 0
+
+
+def test_small_tables_give_every_neighbour(spark):
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 15, 25, 60):
+        rows = [(i, rng.normal(size=8).tolist(), "x", 1, 2) for i in range(n)]
+        frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, key string, rank int, score int")
+        got = Counter(r.query_id for r in nearest(frame).collect())
+        assert got == ({i: min(20, n - 1) for i in range(0, n, 20)} if n > 1 else {})
+
+
+def test_names_of_layouts_do_not_hide_the_article(spark):
+    kept = ["content with-sidebar", "no-sidebar", "post share-enabled", "main-content has-comments", "article", "widgetless story"]
+    cut = ["sidebar", "site-nav", "post-comments", "ad-slot active", "cookie notice is-open", "shareButtons"]
+    rows = [(i, None, f"<div class='{name}'><p>Story</p></div><p>End <span class='ad'>Buy <b>now</b></span>of <a class=share href=x>Share</a>it</p>") for i, name in enumerate(kept + cut)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "Story\n\nEnd of it" if i < len(kept) else "End of it" for i in range(len(rows))}
+
+
 def test_sketches_recover_the_changed_paragraphs(spark):
     texts = [("a\nb\nc", "a\nc\nd\nd"), ("", None), ("same", "same"), ("x\n" * 40, "x\n" * 3), ("\n".join(map(str, range(900))), "\n".join(map(str, range(450, 1400))))]
     rows = [(i, a, b) for i, (a, b) in enumerate(texts)]
