@@ -25,7 +25,10 @@ from pyspark.sql import functions as F
 from kauri.llm.storage import stored
 
 #: Words whose ids one worker remembers, texts looked up together, and pieces packed together.
-REMEMBERED, TEXTS_AT_ONCE, BLOCK = 1_500_000, 64, 32_768
+REMEMBERED, TEXTS_AT_ONCE, BLOCK = 600_000, 64, 32_768
+
+#: Bytes of the table that tells words met before from new ones.
+MET = 1 << 21
 
 #: Marks that end many words and always form tokens of their own; below LATIN_END lower case does not depend on a letter's neighbours.
 MARKS, LATIN_END = ".,;:!?*#$%&", "\u0250"
@@ -55,12 +58,13 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.mark, self.mark_id = max(((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items()), key=lambda x: x[1])
         self.known: dict[str, bytes] = {"": b""}
+        self.met = bytearray(MET)
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _learn(self, parts: set[str]) -> None:
-        """Add new parts. A word with marks after it takes the ids of both, so that each word is encoded once.
+    def _learn(self, parts: set[str]) -> set[str]:
+        """Add new parts, and return all that is new. A word with marks after it takes the ids of both, so that each word is encoded once.
 
         That holds for words whose lower case is all letters: the dot that "İ" leaves joins a mark after it.
         """
@@ -82,17 +86,25 @@ class WordIds:
             self.known[part] = self._encode(part).tobytes()
         for part, (word, marks) in joined.items():
             self.known[part] = self.known[word] + self.known[marks]
+        return whole.union(joined)
+
+    def _forget_new(self, parts: set[str]) -> None:
+        """Drop those of the parts just learnt that were met for the first time; most of them never come again."""
+        for part in parts:
+            place = hash(part) % (8 * MET)
+            if not self.met[place >> 3] >> (place & 7) & 1:
+                self.met[place >> 3] |= 1 << (place & 7)
+                del self.known[part]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known = {"": b""}
-                new = set().union(*split) - {""}
-            self._learn(new)
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+        if len(self.known) > REMEMBERED:
+            self.known, self.met = {"": b""}, bytearray(MET)
+        learnt = self._learn(set().union(*split).difference(self.known))
+        ids = [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+        self._forget_new(learnt)
+        return ids
 
 
 @lru_cache(maxsize=1)
