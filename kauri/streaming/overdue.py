@@ -20,7 +20,7 @@ from kauri.operators.cleaning import clean_trade
 from kauri.streaming.jobs import apply_trigger
 
 #: Waits seen before a partner has a usual one, and the percentage of it after which a delivery is overdue.
-LEAST_WAITS, PATIENCE = 2, 150
+LEAST_WAITS, PATIENCE = 4, 150
 
 OVERDUE = "country_code string, newest_period date, received_on date, usual_days double, due_on date"
 
