@@ -48,8 +48,8 @@ class WordIds:
     """Token ids of texts for a vocabulary that drops white space, remembered word by word.
 
     White space ends a word in such a vocabulary, so a text's ids are those of its parts between
-    spaces and line feeds, one after the other. New parts are encoded together, with a special token
-    between them.
+    spaces and line feeds, one after the other. New words of plain letters go straight to the vocabulary's
+    model; other new parts are encoded together, with a special token between them.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -57,24 +57,39 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.mark, self.mark_id = max(((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items()), key=lambda x: x[1])
+        self.letters = self._letters()
         self.known: dict[str, bytes] = {"": b""}
         self.met = bytearray(MET)
 
+    def _letters(self) -> dict[int, str]:
+        """How the model spells each small Latin letter; empty if the vocabulary alters or splits words of such letters."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None or any(token.content.isalpha() for token in self.tokenizer.get_added_tokens_decoder().values()):
+            return {}
+        small = "".join(c for c in map(chr, range(ord(LATIN_END))) if c.isalpha() and c.lower() == c)
+        spelled = {ord(c): "".join(piece for piece, _ in splitter.pre_tokenize_str(c)) for c in small}
+        pieces = [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(small))]
+        return spelled if pieces == [small.translate(spelled)] else {}
+
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _learn(self, parts: set[str]) -> set[str]:
         """Add new parts, and return all that is new. A word with marks after it takes the ids of both, so that each word is encoded once.
 
-        That holds for words whose lower case is all letters: the dot that "İ" leaves joins a mark after it.
+        That holds for words whose lower case is all letters: the dot that "İ" leaves joins a mark after it. Both cases
+        must be Latin letters, as the small form of "Ɓ" is not.
         """
         joined = {}
         for part in parts:
             word = part.rstrip(MARKS)
-            if word and max(word) < LATIN_END and word.isalpha() and (low := word.lower()).isalpha():
+            if word.isalpha() and (low := word.lower()).isalpha() and (word.isascii() or max(word + low) < LATIN_END):
                 joined[part] = low, part[len(word) :]
         whole = parts.difference(joined).union(*joined.values()).difference(self.known)
-        plain = [part for part in whole if self.mark not in part]
+        words = whole.intersection(word for word, _ in joined.values()) if self.letters else set()
+        for word in words:
+            self.known[word] = b"".join([token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(word.translate(self.letters))])
+        plain = [part for part in whole.difference(words) if self.mark not in part]
         if plain:
             ids = self._encode(self.mark.join(plain))
             ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
@@ -82,7 +97,7 @@ class WordIds:
             for part, end in zip(plain, ends.tolist(), strict=True):
                 self.known[part] = data[start:end]
                 start = end + 4
-        for part in whole.difference(plain):
+        for part in whole.difference(words, plain):
             self.known[part] = self._encode(part).tobytes()
         for part, (word, marks) in joined.items():
             self.known[part] = self.known[word] + self.known[marks]

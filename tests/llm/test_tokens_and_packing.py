@@ -40,6 +40,8 @@ def test_word_ids_equal_the_library():
     letters = "aAiIıİğĞşŞçÇöÖüÜßéÉǅ" + ".,;:!?*#$%&'-1 \n\t" + "λΣς漢"
     texts = ["SAHİBİ, EVİ", "EVİ.", "İ!", "<|endoftext|>, x"]
     texts += ["".join(rng.choice(letters) for _ in range(rng.randrange(60))) for _ in range(5000)]
+    latin = [chr(c) for c in range(0x250) if chr(c).isalpha()]  # with capitals such as "Ɓ", whose small form lies beyond
+    texts += latin + ["".join(rng.choices(latin, k=rng.randrange(1, 9))) + rng.choice(["", ",", "...", "'s", " x"]) for _ in range(3000)]
     theirs = library("word_bpe_49k.json")
     ids_of = WordIds(theirs.to_str())
     for first in range(0, len(texts), 500):  # later texts meet words that earlier ones have left behind
