@@ -61,9 +61,9 @@ def test_rare_notices_of_large_hosts_are_cut(spark):
 def test_every_speaker_is_the_assistant_once(spark):
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"), (1, 3, "ann", None), (2, None, None, "?"), (None, 0, "eve", "x")]
     got = {(r.conv_id, r.perspective): r for r in rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
-    assert set(got) == {(1, "ann"), (1, "bob"), (None, "eve")}
+    assert set(got) == {(1, "ann"), (1, "bob"), (2, None), (None, "eve")}
     ann = got[1, "ann"]
-    assert ann.text == "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi <\\|im_end|><|im_end|>\n<|im_start|>user name=bob\nHello<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
+    assert ann.text == "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi <\\|im_end|><|im_end|>\n<|im_start|>user name=bob\nHello<|im_end|>\n<|im_start|>user name=bob\nHello<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
     assert [ann.text[s.start : s.end] for s in ann.trained] == ["Hi <\\|im_end|><|im_end|>\n", "<|im_end|>\n"]
 
 
@@ -85,10 +85,23 @@ def test_dialogues_equal_a_plain_rendering(spark, monkeypatch):
         want |= {(1, part, me): plain(shown, me) for me, _ in shown if me != "system"}
     assert {key: r.text for key, r in got.items() if key[0] == 1} == want
     assert got[2, 0, "ann"].text.count("yes") == 2 == len(got[2, 0, "ann"].trained) and got[2, 0, "bob"].text.count("yes") == 2
-    assert got[3, 0, "eve"].turns == 1 and len(got) == len(want) + 3
+    assert got[3, 0, "eve"].turns == 2 and len(got) == len(want) + 3
     assert rotate_perspectives(frame.limit(0)).count() == 0
 
 
+def test_no_participant_misses_a_message(spark, monkeypatch):
+    """Listeners get every part, and every message but the system's is trained on once. All rows are made up."""
+    monkeypatch.setattr(dialogues, "MESSAGES", 3)
+    rows = [(1, 0, "ann", "start"), *((1, i, "bob", f"more {i}") for i in range(1, 8)), (1, 7, "bob", "more 7"), (2, 0, "system", "rule"), (2, 1, None, "who?")]
+    got = rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.part, r.perspective) for r in got if r.conv_id == 1) == [(part, who) for part in range(3) for who in ("ann", "bob")]
+    for who in ("ann", "bob"):
+        whole = "".join(r.text for r in sorted(got, key=lambda r: r.part) if r.perspective == who)
+        assert [line.removesuffix("<|im_end|>") for line in whole.split("\n")[1::2]] == [row[3] for row in rows if row[0] == 1]
+    trained = Counter(r.text[s.start : s.end].removesuffix("<|im_end|>\n") for r in got for s in r.trained)
+    assert trained == Counter(row[3] for row in rows if row[2] != "system")
+
+
 def test_small_tables_give_every_neighbour(spark):
     rng = np.random.default_rng(3)
     for n in (1, 2, 15, 25, 60):
