@@ -19,6 +19,7 @@ from kauri import schemas
 from kauri.operators import cleaning
 from kauri.operators.task_state import STATE_TABLES, add_state, state_of, tasks_of
 from kauri.sources import published
+from kauri.sources.parquet import read_archive
 from kauri.streaming.jobs import apply_trigger, batch_version
 
 DIMENSIONS = ("cleaned_goods", "cleaned_countries", "cleaned_services")
@@ -46,15 +47,18 @@ def publish_dimensions(
 def fold_batch(batch: DataFrame, batch_id: int, root: str, goods: DataFrame) -> None:
     """Add one batch of raw records to the published tables."""
     spark = batch.sparkSession
-    clean = cleaning.clean_trade(batch).persist()
-    state = state_of(clean)
+    version = batch_version(batch_id)
+    written = published.write_versions(spark, root, {"cleaned_data": cleaning.clean_trade(batch)}, version)
+    # The state reads the few columns it needs from the written records, so no batch has to fit in memory.
+    state = state_of(read_archive(spark, published.version_path(root, "cleaned_data", version), schemas.CLEAN_TRADE))
     # Only earlier batches count, so a batch that is run again starts from the same state as before.
     paths = published.current_paths(spark, root, before=f"{batch_id:012d}")
     if paths.keys() >= set(STATE_TABLES):
         state = add_state({name: spark.read.schema(state[name].schema).parquet(paths[name]) for name in STATE_TABLES}, state)
     state = {name: table.persist() for name, table in state.items()}
-    published.publish(spark, root, {"cleaned_data": clean, **state, **tasks_of(state, goods)}, version=batch_version(batch_id))
-    for table in (clean, *state.values()):
+    written += published.write_versions(spark, root, {**state, **tasks_of(state, goods)}, version)
+    published.log_versions(spark, root, written)
+    for table in state.values():
         table.unpersist()
 
 
