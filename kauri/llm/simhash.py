@@ -143,6 +143,17 @@ def linked_fingerprints(distinct: DataFrame, most: int) -> DataFrame:
     return spread.mapInArrow(join, "a long, b long").distinct()
 
 
+def _grouped(docs: DataFrame, shingle: int, most: int) -> DataFrame:
+    """What ``near_duplicates`` returns, and ``text_hash``, which tells rows of one id apart without their texts."""
+    marked = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(shingle)("text").alias("simhash")), "simhash-fingerprints")
+    classes = stored(marked.groupBy(F.col("simhash").alias("fingerprint")).agg(F.min("doc_id").alias("first_id")), "simhash-classes")
+    roots = connected(linked_fingerprints(classes.select("fingerprint"), most), "simhash-links")
+    grouped = classes.join(roots, classes["fingerprint"] == roots["node"], "left").select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = stored(grouped.join(smallest, "root").select("fingerprint", "component_id", "root"), "simhash-groups")
+    return marked.join(named, marked["simhash"] == named["fingerprint"]).select("doc_id", "simhash", "component_id", "root", "text_hash")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFrame:
     """One row per document: ``doc_id``, ``simhash`` (signed long), ``component_id``, ``root``.
 
@@ -153,22 +164,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFra
     Documents without an id are grouped as well; a group of only such has a null ``component_id``.
     Repeated rows are separate documents of the same group.
     """
-    marked = stored(docs.select("doc_id", fingerprint(shingle)("text").alias("simhash")), "simhash-fingerprints")
-    classes = stored(marked.groupBy(F.col("simhash").alias("fingerprint")).agg(F.min("doc_id").alias("first_id")), "simhash-classes")
-    roots = connected(linked_fingerprints(classes.select("fingerprint"), most), "simhash-links")
-    grouped = classes.join(roots, classes["fingerprint"] == roots["node"], "left").select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = stored(grouped.join(smallest, "root").select("fingerprint", "component_id", "root"), "simhash-groups")
-    return marked.join(named, marked["simhash"] == named["fingerprint"]).select("doc_id", "simhash", "component_id", "root")
+    return _grouped(docs, shingle, most).drop("text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id; all columns stay.
 
     Where several rows of a group share that id, one of them stays. A group without any id keeps one row.
+    Every fingerprint is computed once; the documents are then found again by their ids and the hashes of their texts.
     """
-    groups = near_duplicates(docs, shingle, most)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id", "root").agg(F.min("simhash").alias("kept_simhash")).select(F.col("doc_id").alias("kept_id"), "kept_simhash")
-    marked = docs.select(F.struct("*").alias("row"), fingerprint(shingle)("text").alias("simhash"))
-    one = marked.join(kept, marked["row.doc_id"].eqNullSafe(kept["kept_id"]) & (marked["simhash"] == kept["kept_simhash"]), "left_semi")
-    return one.groupBy("simhash", F.col("row.doc_id").alias("id")).agg(F.first("row").alias("row")).select("row.*")
+    first = F.min(F.struct("simhash", "text_hash"))["text_hash"]
+    groups = _grouped(docs, shingle, most).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = groups.groupBy("doc_id", "root").agg(first.alias("kept_hash")).select(F.col("doc_id").alias("kept_id"), "kept_hash")
+    marked = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash"))
+    one = marked.join(kept, marked["row.doc_id"].eqNullSafe(kept["kept_id"]) & (marked["text_hash"] == kept["kept_hash"]), "left_semi")
+    return one.groupBy("text_hash", F.col("row.doc_id").alias("id")).agg(F.first("row").alias("row")).select("row.*")

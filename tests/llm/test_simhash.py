@@ -49,3 +49,10 @@ def test_odd_rows(odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert kept.count() == len({r.root for r in got})
     assert near_duplicates(no_docs).count() == 0 == drop_near_duplicates(no_docs).count()
+
+
+def test_documents_are_fingerprinted_once(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (1, "a b c d e f"), (3, "p q r s t u v"), (3, "k l m n o"), (None, "w x y z")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(kept.collect(), key=str) == sorted({(1, "a b c d e f"), (3, "p q r s t u v"), (3, "k l m n o"), (None, "w x y z")}, key=str)
+    assert "EvalPython" not in kept._jdf.queryExecution().toString()
