@@ -19,16 +19,14 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kauri.llm.storage import stored
 
-#: Words whose ids one worker remembers, texts looked up together, and pieces packed together.
-REMEMBERED, TEXTS_AT_ONCE, BLOCK = 600_000, 64, 32_768
-
-#: Bytes of the table that tells words met before from new ones.
-MET = 1 << 21
+#: Bytes of text whose words are looked up together, bytes of distinct words encoded together, and pieces packed together.
+TEXTS_AT_ONCE, WORDS_AT_ONCE, BLOCK = 1 << 22, 1 << 17, 32_768
 
 #: Marks that end many words and always form tokens of their own; below LATIN_END lower case does not depend on a letter's neighbours.
 MARKS, LATIN_END = ".,;:!?*#$%&", "\u0250"
@@ -44,87 +42,91 @@ class Capacity:
     weights: tuple[float, float, float] = (1.0, 0.05, 0.2)
 
 
+def spans(strings: pa.Array, size: int) -> Iterator[slice]:
+    """Cut strings into runs that begin within the same ``size`` bytes; only the last string of a run may reach beyond them."""
+    lengths = pc.binary_length(strings).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1)).tolist()
+    return map(slice, starts, [*starts[1:], len(strings)])
+
+
+def encoded(text: str, tokenizer) -> np.ndarray:
+    """The text's ids, with no token added at either end."""
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+
 class WordIds:
-    """Token ids of texts for a vocabulary that drops white space, remembered word by word.
+    """Token ids of texts for a vocabulary that drops white space, encoded once for each distinct word.
 
     White space ends a word in such a vocabulary, so a text's ids are those of its parts between
-    spaces and line feeds, one after the other. New words of plain letters go straight to the vocabulary's
-    model; other new parts are encoded together, with a special token between them.
+    spaces and line feeds, one after the other. Words of plain letters go straight to the vocabulary's
+    model; other parts are encoded together, with a special token before each.
     """
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.mark, self.mark_id = max(((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items()), key=lambda x: x[1])
+        self.speller = Tokenizer(self.tokenizer.model)
+        self.speller.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        vocabulary, suffix = self.speller.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.letters = self._letters()
-        self.known: dict[str, bytes] = {"": b""}
-        self.met = bytearray(MET)
+        if not suffix or any(c not in vocabulary or c + suffix not in vocabulary for c in "".join(self.letters.values())):
+            self.letters = {}  # the ends of words would not show in their ids
+        letters = "".join(map(chr, self.letters)) or r"^\x00-\x{10FFFF}"
+        self.plain = f"^(?P<word>[{letters}]+)(?P<marks>[{MARKS}]*)$"
 
     def _letters(self) -> dict[int, str]:
-        """How the model spells each small Latin letter; empty if the vocabulary alters or splits words of such letters."""
+        """How the model spells each Latin letter; empty if the vocabulary splits words of such letters or alters more than their case."""
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         if normalizer is None or splitter is None or any(token.content.isalpha() for token in self.tokenizer.get_added_tokens_decoder().values()):
             return {}
-        small = "".join(c for c in map(chr, range(ord(LATIN_END))) if c.isalpha() and c.lower() == c)
-        spelled = {ord(c): "".join(piece for piece, _ in splitter.pre_tokenize_str(c)) for c in small}
-        pieces = [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(small))]
-        return spelled if pieces == [small.translate(spelled)] else {}
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, parts: set[str]) -> set[str]:
-        """Add new parts, and return all that is new. A word with marks after it takes the ids of both, so that each word is encoded once.
-
-        That holds for words whose lower case is all letters: the dot that "İ" leaves joins a mark after it. Both cases
-        must be Latin letters, as the small form of "Ɓ" is not.
-        """
-        joined = {}
-        for part in parts:
-            word = part.rstrip(MARKS)
-            if word.isalpha() and (low := word.lower()).isalpha() and (word.isascii() or max(word + low) < LATIN_END):
-                joined[part] = low, part[len(word) :]
-        whole = parts.difference(joined).union(*joined.values()).difference(self.known)
-        words = whole.intersection(word for word, _ in joined.values()) if self.letters else set()
-        for word in words:
-            self.known[word] = b"".join([token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(word.translate(self.letters))])
-        plain = [part for part in whole.difference(words) if self.mark not in part]
-        if plain:
-            ids = self._encode(self.mark.join(plain))
-            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
-            data, start = ids.tobytes(), 0
-            for part, end in zip(plain, ends.tolist(), strict=True):
-                self.known[part] = data[start:end]
-                start = end + 4
-        for part in whole.difference(words, plain):
-            self.known[part] = self._encode(part).tobytes()
-        for part, (word, marks) in joined.items():
-            self.known[part] = self.known[word] + self.known[marks]
-        return whole.union(joined)
-
-    def _forget_new(self, parts: set[str]) -> None:
-        """Drop those of the parts just learnt that were met for the first time; most of them never come again."""
-        for part in parts:
-            place = hash(part) % (8 * MET)
-            if not self.met[place >> 3] >> (place & 7) & 1:
-                self.met[place >> 3] |= 1 << (place & 7)
-                del self.known[part]
+        latin = [c for c in map(chr, range(ord(LATIN_END))) if c.isalpha()]
+        small = {c: low for c, low in zip(latin, pc.utf8_lower(pa.array(latin)).to_pylist(), strict=True) if low in latin and normalizer.normalize_str(c) == low}
+        spelled = {ord(c): "".join(piece for piece, _ in splitter.pre_tokenize_str(low)) for c, low in small.items()}
+        pieces = [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str("".join(small)))]
+        return spelled if pieces == ["".join(spelled.values())] else {}
+
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word of plain small letters."""
+        ids = [np.empty(0, np.int32)]
+        for span in spans(words, WORDS_AT_ONCE):
+            text = pc.binary_join(pa.ListArray.from_arrays([0, span.stop - span.start], words[span]), " ")[0].as_py()
+            ids.append(encoded(text.translate(self.letters), self.speller))
+        ids = np.concatenate(ids)
+        return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(self.ends_word[ids]) + 1).astype(np.int32), ids)
+
+    def _part_ids(self, parts: pa.Array) -> pa.ListArray:
+        """The ids of each part, whatever it holds."""
+        ids = []
+        for span in spans(parts, WORDS_AT_ONCE):
+            some = parts[span].to_pylist()
+            together = encoded("".join(self.mark + part for part in some if self.mark not in part), self.tokenizer)
+            each = iter(np.split(together, np.flatnonzero(together == self.mark_id))[1:])
+            ids += [encoded(part, self.tokenizer) if self.mark in part else next(each)[1:] for part in some]
+        return pa.array(ids, pa.list_(pa.int32()))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known, self.met = {"": b""}, bytearray(MET)
-        learnt = self._learn(set().union(*split).difference(self.known))
-        ids = [b"".join(map(self.known.__getitem__, parts)) for parts in split]
-        self._forget_new(learnt)
-        return ids
+        parts = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        distinct = parts.values.dictionary_encode()
+        # A word with marks after it takes the ids of both, so that each word is encoded once.
+        plain = pc.extract_regex(distinct.dictionary, self.plain)
+        words = pc.utf8_lower(pc.struct_field(plain, "word")).dictionary_encode()
+        others = pc.coalesce(pc.struct_field(plain, "marks"), distinct.dictionary).dictionary_encode()
+        known = pa.concat_arrays([self._word_ids(words.dictionary), self._part_ids(others.dictionary)])
+        halves = np.column_stack([words.indices.fill_null(-1), others.indices.to_numpy() + len(words.dictionary)]).ravel()
+        halves = known.take(pa.array(halves, mask=halves < 0))
+        ids = pa.ListArray.from_arrays(halves.offsets.to_numpy()[::2], halves.values).take(distinct.indices)
+        ends, ids = ids.offsets.to_numpy()[parts.offsets.to_numpy()].tolist(), ids.values.to_numpy()
+        return [ids[start:end].astype("<u4").tobytes() for start, end in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
 def word_ids(tokenizer_json: str) -> WordIds:
-    """The vocabulary's ids, shared by all tasks that one Python worker runs, so that each starts with the words it knows."""
+    """The vocabulary, shared by all tasks that one Python worker runs, so that it is read once."""
     return WordIds(tokenizer_json)
 
 
@@ -141,8 +143,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, longest: int, end_id: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = word_ids(shared.value)
         for batch in batches:
-            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                some = batch.slice(first, TEXTS_AT_ONCE)
+            for span in spans(batch["text"], TEXTS_AT_ONCE):
+                some = batch.slice(span.start, span.stop - span.start)
                 rows = []
                 for row, ids in enumerate(ids_of([text or "" for text in some["text"].to_pylist()])):
                     ids += end

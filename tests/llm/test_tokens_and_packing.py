@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from kauri.llm.packing import Capacity, WordIds, best_fit, pack_documents, token_pieces
+from kauri.llm.packing import Capacity, WordIds, best_fit, pack_documents, spans, token_pieces
 from kauri.llm.tokens import count_tokens, read_merges, token_counter
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -49,6 +51,30 @@ def test_word_ids_equal_the_library():
         assert [np.frombuffer(ids, "<u4").tolist() for ids in ids_of(some)] == [theirs.encode(t, add_special_tokens=False).ids for t in some]
 
 
+def test_each_distinct_word_is_encoded_once():
+    ids_of, seen = WordIds(library("word_bpe_49k.json").to_str()), []
+    word_ids = ids_of._word_ids
+    ids_of._word_ids = lambda words: seen.extend(words.to_pylist()) or word_ids(words)
+    ids_of(["Never heard, never", "NEVER heard... " * 100, "heard!"])
+    assert sorted(seen) == ["heard", "never"]
+
+
+@pytest.mark.parametrize("change", [{"model": {"end_of_word_suffix": None}}, {"normalizer": {"type": "NFC"}}, {"normalizer": None}])
+def test_other_vocabularies_equal_the_library(change):
+    content = json.loads(library("word_bpe_49k.json").to_str())
+    for part, new in change.items():
+        content[part] = content[part] | new if part == "model" else new
+    theirs = Tokenizer.from_str(json.dumps(content))
+    texts = ["Plain Words, and MORE words.", "", "it's 12 o'clock\n\n<|endoftext|> x", "Straße, ÉTÉ!"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in WordIds(theirs.to_str())(texts)] == [theirs.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_spans_cover_all_strings():
+    strings = pa.array(["", "abc", None, "d" * 50, "e", "f", ""])
+    assert [strings[span].to_pylist() for span in spans(strings, 10)] == [["", "abc", None, "d" * 50], ["e", "f", ""]]
+    assert not list(spans(strings[:0], 10))
+
+
 def test_packing_is_an_exact_round_trip(odd_docs, no_docs):
     theirs = library("word_bpe_49k.json")
     want = {r.doc_id: np.array([*theirs.encode(r.text or "", add_special_tokens=False).ids, 0], "<u4") for r in odd_docs.collect()}
